@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all time arithmetic and formatting,
@@ -70,8 +71,42 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed blocks.
+    The rows are cached first, so the checkpoint writes them without
+    computing them a second time. Reliable checkpoints survive the loss of
+    executors, unlike cached or locally checkpointed blocks.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
+class RoundState:
+    """Per-round state of an iterative job.
+
+    Each round's result is cached; every ``every`` rounds it is also
+    checkpointed reliably, which bounds the lineage an executor loss can
+    replay to a few rounds. Cached rounds that are no longer needed are
+    released.
+    """
+
+    def __init__(self, every: int = 2):
+        self.every = every
+        self.round = 0
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.round += 1
+        if self.round % self.every == 0:
+            out = cut_lineage(df)
+            self.release()
+            return out
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(df)
+        return df
+
+    def release(self) -> None:
+        for d in self._held:
+            d.unpersist()
+        self._held = []
