@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_root, duck, same_rows
+from helpers import data_root, duck, same_rows
 
 from ecolens.plans import ecosystems as P
 from ecolens.plans import ecosystems_sql as S

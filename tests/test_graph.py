@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import data_root, duck, same_rows
+from helpers import data_root, duck, same_rows
 
 from ecolens.operators import graph as G
 from ecolens.operators import graph_algorithms as A

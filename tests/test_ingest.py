@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import data_root, duck, same_rows
+from helpers import data_root, duck, same_rows
 
 from ecolens.plans import ingest as P
 from ecolens.plans import ingest_sql as S

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duck, same_rows
+from helpers import duck, same_rows
 from pyspark.sql import functions as F
 
 from ecolens.operators import membership as M
@@ -38,7 +38,7 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, sql, folder):
-    from conftest import data_root
+    from helpers import data_root
     root = f"{data_root()}/{folder}"
     df = getattr(P, name)(spark, root)
     want = duck(root).sql(sql)
