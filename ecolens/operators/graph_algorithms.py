@@ -3,11 +3,13 @@
 PageRank, connected components, single-source shortest paths and Louvain
 community detection all follow one pattern: a small per-vertex state
 DataFrame is joined to an edge DataFrame, aggregated per vertex, and
-checkpointed to the shared checkpoint folder each round to cut lineage
-(checkpointed data survives executor loss). Edges are hash-partitioned by
-their source vertex once and the state by vertex id with the same number of
-partitions, so the per-round join does not reshuffle the edges. The driver
-only ever sees one convergence number per round.
+checkpointed to the shared checkpoint folder every other round to cut
+lineage (checkpointed data survives executor loss). Edge tables are
+written once as Parquet in the same folder. The per-vertex state is small
+next to the edges, so adaptive execution broadcasts it into the edge scan
+when it fits under the broadcast threshold and falls back to a shuffle join
+when it does not. The driver only ever sees one convergence number per
+round.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecolens.session import RoundState, cut_lineage
+from ecolens.session import RoundState, cut_lineage, materialize
 
 
 def _parts(df: DataFrame) -> int:
@@ -35,9 +37,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     w = F.col("weight").cast("double") if weighted else F.lit(1.0)
     e = edges.select("src", "dst", w.alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = cut_lineage(e.join(out, "src")
-                        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-                        .repartition(n, "src"))
+    links = materialize(e.join(out, "src")
+                        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")), "links")
     verts = cut_lineage(vertices.select(F.col("repo_id")).distinct().repartition(n, "repo_id"))
     base = 1.0 - damping
     state = RoundState()
@@ -62,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     n = _parts(edges)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = cut_lineage(both.distinct().repartition(n, "src"))
+    adj = materialize(both.distinct(), "adjacency")
     labels = cut_lineage(adj.select(F.col("src").alias("repo_id")).distinct()
                          .withColumn("component", F.col("repo_id")).repartition(n, "repo_id"))
     state = RoundState()
@@ -91,8 +92,7 @@ def shortest_paths(edges: DataFrame, source, max_rounds: int = 1000) -> DataFram
     subquery). Raises :class:`NotConverged` at ``max_rounds``.
     """
     n = _parts(edges)
-    links = cut_lineage(edges.select("src", "dst", F.col("cost").cast("double"))
-                        .repartition(n, "src"))
+    links = materialize(edges.select("src", "dst", F.col("cost").cast("double")), "links")
     start = F.lit(source) if isinstance(source, int) else source
     dist = cut_lineage(links.sparkSession.range(1)
                        .select(start.cast("bigint").alias("repo_id"), F.lit(0.0).alias("d"))
@@ -143,21 +143,22 @@ def _symmetric(edges: DataFrame, weighted: bool) -> DataFrame:
 
 
 def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_iter: int = 10,
-            tol: float = 1e-6, weighted: bool = False, seed: int = 7) -> DataFrame:
+            tol: float = 1e-4, weighted: bool = False, seed: int = 7) -> DataFrame:
     """Louvain community detection (Blondel et al., 2008) as DataFrame rounds.
 
     Each round every node computes the modularity gain of joining each
     neighbouring community and moves to the best one; only a hash-chosen
     half of the nodes may move in a round, which prevents the oscillation
     of simultaneous moves, and a round is kept only if modularity rises.
-    When a level stops improving, communities are collapsed into nodes
+    A level stops when a round raises modularity by less than ``tol``
+    (0.0001, the customary default). When a level stops improving, communities are collapsed into nodes
     (edge weights summed, internal weight kept as a self-loop) and the
     next level starts. Returns ``(repo_id, community)`` for every vertex,
     each community labelled by its smallest ``repo_id``; isolated vertices
     form their own community.
     """
     n = _parts(edges)
-    adj = cut_lineage(_symmetric(edges, weighted).repartition(n, "i"))
+    adj = materialize(_symmetric(edges, weighted), "adjacency")
     two_m = adj.agg(F.sum("w")).first()[0] or 0.0
     verts = vertices.select("repo_id").distinct()
     mapping = cut_lineage(verts.select("repo_id", F.col("repo_id").alias("node")))
@@ -182,11 +183,11 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_ite
             break
         # Collapse communities into nodes for the next level.
         cmap = comm.select("node", "comm")
-        adj = cut_lineage(
+        adj = materialize(
             adj.join(cmap.select(F.col("node").alias("i"), F.col("comm").alias("ci")), "i")
             .join(cmap.select(F.col("node").alias("j"), F.col("comm").alias("cj")), "j")
-            .groupBy(F.col("ci").alias("i"), F.col("cj").alias("j")).agg(F.sum("w").alias("w"))
-            .repartition(n, "i"))
+            .groupBy(F.col("ci").alias("i"), F.col("cj").alias("j")).agg(F.sum("w").alias("w")),
+            "adjacency")
         mapping = cut_lineage(mapping.join(cmap, "node", "left")
                               .select("repo_id", F.coalesce("comm", "node").alias("node")))
     label = mapping.groupBy("node").agg(F.min("repo_id").alias("community"))

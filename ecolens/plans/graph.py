@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ecolens.functions.columns import DEFAULT_AS_OF
 from ecolens.operators import graph as G
 from ecolens.operators import graph_algorithms as A
-from ecolens.session import cut_lineage, work_dir
+from ecolens.session import cut_lineage, materialize, work_dir
 from ecolens.sources.tables import Warehouse
 
 
@@ -130,7 +130,7 @@ def co_developed_edges(spark: SparkSession, root: str, threshold: int = 10,
 
 def _scores(spark: SparkSession, root: str, **kw) -> tuple[G.Graph, DataFrame, DataFrame]:
     g = _graph(spark, root)
-    pairs = cut_lineage(G.co_interaction_edges(g.edges))
+    pairs = materialize(G.co_interaction_edges(g.edges), "pairs")
     return g, pairs, A.pagerank(g.repos, pairs, **kw)
 
 
@@ -154,8 +154,8 @@ def pagerank_top_repos(spark: SparkSession, root: str, n: int = 50,
 
 
 def _co_developed_costs(g: G.Graph, threshold: int = 10) -> DataFrame:
-    return cut_lineage(G.co_developed_edges(g.edges, threshold)
-                       .withColumn("cost", 1.0 / F.col("weight")))
+    return materialize(G.co_developed_edges(g.edges, threshold)
+                       .withColumn("cost", 1.0 / F.col("weight")), "co_developed")
 
 
 def shortest_path_cost(spark: SparkSession, root: str, source: int | None = None,
@@ -180,8 +180,8 @@ def repo_graph_components(spark: SparkSession, root: str, threshold: int = 10) -
 
 def _communities(spark: SparkSession, root: str, weighted: bool = False):
     g = _graph(spark, root)
-    pairs = cut_lineage(G.co_interaction_edges(g.edges))
-    labels = cut_lineage(A.louvain(g.repos, pairs, weighted=weighted))
+    pairs = materialize(G.co_interaction_edges(g.edges), "pairs")
+    labels = materialize(A.louvain(g.repos, pairs, weighted=weighted), "communities")
     return g, pairs, labels
 
 

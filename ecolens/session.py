@@ -82,6 +82,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    For large intermediate results (such as a repo-pair projection reused by
+    several rounds) a columnar table is much cheaper to write and scan than
+    a serialized RDD checkpoint, and it equally cuts the lineage.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class RoundState:
     """Per-round state of an iterative job.
 
