@@ -52,6 +52,24 @@ def days_before(as_of: str | _dt.datetime, days: int) -> Column:
     return ts(_parse(as_of) - _dt.timedelta(days=days))
 
 
+def since(events, start: Column, start_text: str):
+    """Rows with ``created_at >= start``; on a month-partitioned event table
+    (column ``event_month``) the same bound also prunes whole partitions."""
+    out = events.where(F.col("created_at") >= start)
+    if "event_month" in events.columns:
+        out = out.where(F.col("event_month") >= start_text[:7])
+    return out
+
+
+def month_start_text(as_of: str | _dt.datetime, years: int = 0, days: int = 0) -> str:
+    moment = _parse(as_of)
+    try:
+        moment = moment.replace(year=moment.year - years)
+    except ValueError:
+        moment = moment.replace(year=moment.year - years, day=28)
+    return (moment - _dt.timedelta(days=days)).strftime("%Y-%m")
+
+
 def month_of(col: str | Column) -> Column:
     """UTC calendar month as ``yyyy-MM``."""
     return F.date_format(col, "yyyy-MM")

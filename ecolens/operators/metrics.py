@@ -58,7 +58,7 @@ def exclude_bots_by_login(events: DataFrame, marker: str = C.BOT_LOGIN_MARKER) -
 
 
 def _window(events: DataFrame, as_of: str) -> DataFrame:
-    return events.where(F.col("created_at") >= C.years_before(as_of, 1))
+    return C.since(events, C.years_before(as_of, 1), C.month_start_text(as_of, years=1))
 
 
 def scoring_events(events: DataFrame, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
@@ -113,9 +113,10 @@ def repo_metrics(events: DataFrame, bot_list: DataFrame, as_of: str = C.DEFAULT_
     Every repo with any non-bot pull request (any action), star or fork in
     the window gets a row, so a repo with only closed PRs scores six zeros.
     """
-    activity = window_activity(events, bot_list, as_of).where(F.col("repo_id").isNotNull())
-    sustained = sustained_from_activity(activity, min_months).select(
+    everything = window_activity(events, bot_list, as_of)
+    sustained = sustained_from_activity(everything, min_months).select(
         "actor_id", F.lit(True).alias("sustained"))
+    activity = everything.where(F.col("repo_id").isNotNull())
     per_actor = (activity.groupBy("repo_id", "actor_id")
                  .agg(F.count_if(F.col("kind") == "pr").alias("prs"),
                       F.count_if(F.col("kind") == "star").alias("stars"),

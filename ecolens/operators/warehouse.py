@@ -58,8 +58,11 @@ def write_events(events: DataFrame, path: str) -> None:
     with_month(events).write.mode("overwrite").partitionBy("event_month").parquet(path)
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.EVENT_COLUMNS)
+def read_events(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame:
+    """The event table at ``path``; ``keep_month`` keeps the partition column so
+    that time-window filters also prune months."""
+    cols = schemas.EVENT_COLUMNS + (["event_month"] if keep_month else [])
+    return spark.read.parquet(path).select(*cols)
 
 
 def merge_events(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:

@@ -233,7 +233,8 @@ def archive_to_ranking(spark: SparkSession, root: str, as_of: str = LOAD_TIME,
     """
     w = Warehouse(spark, root)
     out = out or work_dir(spark, "refresh")
-    events = event_fact_merge(spark, root, f"{out}/events")
+    event_fact_merge(spark, root, f"{out}/events")
+    events = W.read_events(spark, f"{out}/events", keep_month=True)
     repos = repo_dimension_upsert(spark, root, as_of, f"{out}/repos")
     ranking = rank_repos(events, repos, M.name_list(spark, w.ecosystems), w.bot_list, "log", as_of)
     ranking.write.mode("overwrite").parquet(f"{out}/ranking")

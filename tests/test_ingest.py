@@ -89,3 +89,24 @@ def test_dimension_export_round_trips_exactly(spark, odd):
 def test_ranking_after_refresh(spark, odd):
     ranked = P.archive_to_ranking(spark, odd).collect()
     assert ranked and all(r.rn <= 10 and r.score >= 0 for r in ranked)
+
+
+def test_read_raw_gzip_archive(spark, tmp_path):
+    import gzip
+
+    from ecolens.operators.cleaning import clean_events
+    from ecolens.sources.archive import read_archive_text
+    day = tmp_path / "2025" / "01" / "01"
+    day.mkdir(parents=True)
+    # Made-up events for the test: one valid, one truncated, one blank line.
+    good = ('{"id":"7","type":"WatchEvent","actor":{"id":1,"login":"a"},'
+            '"repo":{"id":2,"name":"o/r"},"payload":{},"created_at":"2025-01-01T10:00:00Z"}')
+    with gzip.open(day / "2025-01-01-10.json.gz", "wt") as f:
+        f.write(good + "\n" + good[:30] + "\n\n")
+    with open(day / "2025-01-01-2.json.gz", "wb") as f:
+        f.write(gzip.compress((good.replace('"7"', '"8"') + "\n").encode()))
+    lines = read_archive_text(spark, str(tmp_path))
+    got = sorted((r.file_path, r.line_no) for r in lines.collect())
+    assert got == [("2025/01/01/2025-01-01-10.json.gz", 1), ("2025/01/01/2025-01-01-10.json.gz", 2),
+                   ("2025/01/01/2025-01-01-10.json.gz", 3), ("2025/01/01/2025-01-01-2.json.gz", 1)]
+    assert sorted(r.id for r in clean_events(lines).collect()) == [7, 8]

@@ -120,3 +120,16 @@ def test_connections_example(spark):
     c = spark.createDataFrame(rows, "repo_id long, actor_id long, eco_name string")
     got = {r.repo_id: r.connection_cnt for r in X.repo_connections(c).collect()}
     assert got == {1: 3, 2: 3, 3: 2}
+
+
+def test_sustained_counts_prs_without_a_repo(spark):
+    # Eight months of opened PRs with no repo id and one on repo 9: nine months in all.
+    pr = '{"action":"opened","pull_request":{"user":{"type":"User"}}}'
+    rows = [(i, 5, None if m < 8 else 9, "PullRequestEvent", pr, f"2024-{m + 1:02d}-10 00:00:00")
+            for i, m in enumerate(range(9))]
+    ev = (spark.createDataFrame(rows, "id long, actor_id long, repo_id long, event_type string, "
+                                      "payload string, created_at string")
+          .withColumn("created_at", F.col("created_at").cast("timestamp")))
+    bots = spark.createDataFrame([(1,)], "actor_id long")
+    got = X.repo_metrics(ev, bots).collect()
+    assert [(r.repo_id, r.active_actor_count, r.active_actor_pr_count) for r in got] == [(9, 1, 1)]
