@@ -12,11 +12,28 @@ def event_type_counts(events: DataFrame) -> DataFrame:
             .orderBy(F.desc("event_count"), F.asc("event_type")))
 
 
+def top_distinct(df: DataFrame, order: list, key: str, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` after dropping copies (rows equal in ``key``).
+
+    Copies of a row are identical, so the answer lies within the first
+    ``k`` rows as soon as those hold ``n`` distinct keys. Each attempt is a
+    per-partition top-``k`` (no full shuffle); ``k`` grows only when copies
+    crowd out distinct rows, so the result is exact.
+    """
+    k = max(2 * n, 16)
+    while True:
+        head = df.orderBy(*order).limit(k)
+        counts = head.agg(F.count("*").alias("rows"), F.countDistinct(key).alias("keys")).first()
+        if counts["keys"] >= n or counts["rows"] < k:
+            return head.dropDuplicates([key]).orderBy(*order).limit(n)
+        k *= 4
+
+
 def latest_events(events: DataFrame, n: int = 5,
                   columns=("id", "actor_login", "repo_name", "event_type", "created_at")) -> DataFrame:
     """The ``n`` newest distinct events, null times first (as the source database sorts)."""
-    return (events.select(*columns).distinct()
-            .orderBy(F.desc_nulls_first("created_at"), F.asc("id")).limit(n))
+    return top_distinct(events.select(*columns),
+                        [F.desc_nulls_first("created_at"), F.asc("id")], "id", n)
 
 
 def most_frequent_repo_name(events: DataFrame) -> DataFrame:

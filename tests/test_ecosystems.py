@@ -62,3 +62,16 @@ def test_approx_quantiles_are_data_values(spark, sf001):
         m = col.split("_", 1)[1]
         assert v in {r[m] for r in metrics}
     assert RS.METRIC_QUANTILES  # exact bounds are covered by the ranking tests
+
+
+def test_latest_events_with_many_copies(spark):
+    from pyspark.sql import functions as F
+
+    from ecolens.operators.explore import latest_events
+    rows = [(1, "a", "o/r", "PushEvent", "2024-05-01 00:00:00")] * 60
+    rows += [(i, "b", "o/r", "PushEvent", f"2024-04-{i:02d} 00:00:00") for i in range(2, 12)]
+    rows += [(99, "c", "o/r", "PushEvent", None)]
+    df = (spark.createDataFrame(rows, "id long, actor_login string, repo_name string, "
+                                      "event_type string, created_at string")
+          .withColumn("created_at", F.col("created_at").cast("timestamp")))
+    assert [r.id for r in latest_events(df, 5).collect()] == [99, 1, 11, 10, 9]
