@@ -15,6 +15,7 @@ from ecolens.functions.columns import DEFAULT_AS_OF
 from ecolens.operators import graph as G
 from ecolens.operators import graph_algorithms as A
 from ecolens.session import cut_lineage, materialize, work_dir
+from ecolens.sources import sinks as S
 from ecolens.sources.tables import Warehouse
 
 
@@ -256,3 +257,22 @@ def community_detection_job(spark: SparkSession, root: str, out: str | None = No
     sizes = (written.groupBy("community").agg(F.count("*").alias("repo_count"))
              .orderBy(F.desc("repo_count"), F.asc("community")).limit(n))
     return sizes.join(_summary(pairs, written), how="inner")
+
+
+def graph_csv_export(spark: SparkSession, root: str, out: str | None = None,
+                     full: bool = False) -> DataFrame:
+    """Export actor and repo vertices and interaction edges as bulk-import CSV.
+
+    Edges are the event rows with both ends present. Returns the rows read
+    back per file kind: ``(kind, row_count)``.
+    """
+    w = Warehouse(spark, root)
+    out = out or work_dir(spark, "graph-csv")
+    edges = G.drop_dangling_edges(G.interaction_edges(w.repo_events), w.actors, w.repos)
+    S.graph_csv_export(spark, G.actor_nodes(w.actors), G.repo_nodes(w.repos), edges, out, full)
+    parts = []
+    for kind, header in (("actors", True), ("repos", True), ("edges", False)):
+        back = spark.read.options(**{**S.CSV_READ, "header": str(header).lower()}).csv(f"{out}/{kind}")
+        parts.append(back.groupBy().count().select(F.lit(kind).alias("kind"),
+                                                   F.col("count").alias("row_count")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

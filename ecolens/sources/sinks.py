@@ -95,3 +95,38 @@ def month_range_scan(spark: SparkSession, path: str, start: str | None = None,
     if end:
         df = df.where(F.col("ym") <= end)
     return df.select(*schemas.EVENT_COLUMNS)
+
+
+# Headers of the graph bulk-import format: typed id columns and start/end/type markers.
+ACTOR_ID_HEADER = "actor_id:ID(Actor)"
+REPO_ID_HEADER = "repo_id:ID(Repo)"
+EDGE_START_HEADER = ":START_ID(Actor)"
+EDGE_END_HEADER = ":END_ID(Repo)"
+EDGE_TYPE_HEADER = ":TYPE"
+
+
+def graph_csv_export(spark: SparkSession, actors: DataFrame, repos: DataFrame, edges: DataFrame,
+                     path: str, full: bool = False) -> None:
+    """Write vertices and edges as bulk-import CSV under ``path``.
+
+    ``actors/`` and ``repos/`` carry their own header. Edges are written as
+    headerless parts under ``edges/`` with the header alone in
+    ``edges_header/``, so a rerun of part of the export never leaves a stray
+    header inside the data. ``full`` keeps every edge column, with start,
+    end and type first.
+    """
+    write_csv(actors.select(F.col("actor_id").alias(ACTOR_ID_HEADER), "actor_login"), f"{path}/actors")
+    write_csv(repos.select(F.col("repo_id").alias(REPO_ID_HEADER), "repo_name", "upstream_marks",
+                           "created_at", "indexed"), f"{path}/repos")
+    start, end = F.col("actor_id").alias(EDGE_START_HEADER), F.col("repo_id").alias(EDGE_END_HEADER)
+    kind = F.col("edge_type").alias(EDGE_TYPE_HEADER)
+    if full:
+        rest = [c for c in edges.columns if c not in ("actor_id", "repo_id", "edge_type")]
+        shaped = edges.select(start, end, kind, *rest)
+    else:
+        shaped = edges.select("event_id", start, end, "org_id", "org_login", "event_type",
+                              "abnormal", "created_at", kind)
+    shaped.write.mode("overwrite").options(**{**CSV_WRITE, "header": "false"}).csv(f"{path}/edges")
+    header = ",".join(shaped.columns)
+    spark.createDataFrame([(header,)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(f"{path}/edges_header")

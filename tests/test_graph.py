@@ -109,3 +109,18 @@ def test_components_smallest_label(spark):
     edges = spark.createDataFrame([(5, 7), (7, 9), (2, 3)], "src long, dst long")
     got = {r.repo_id: r.component for r in A.connected_components(edges).collect()}
     assert got == {5: 5, 7: 5, 9: 5, 2: 2, 3: 2}
+
+
+def test_graph_csv_export_headers_and_counts(spark, odd, tmp_path):
+    out = str(tmp_path / "g")
+    got = {r.kind: r.row_count for r in P.graph_csv_export(spark, odd, out).collect()}
+    con = duck(odd)
+    assert got["actors"] == con.sql("SELECT count(*) FROM actors").fetchall()[0][0]
+    assert got["repos"] == con.sql("SELECT count(*) FROM repos").fetchall()[0][0]
+    assert got["edges"] == con.sql(
+        "SELECT count(*) FROM (" + S.DROP_DANGLING_EDGES + ")").fetchall()[0][0]
+    header = spark.read.text(f"{out}/edges_header").collect()
+    assert [r.value for r in header] == [
+        "event_id,:START_ID(Actor),:END_ID(Repo),org_id,org_login,event_type,abnormal,created_at,:TYPE"]
+    actors_header = spark.read.text(f"{out}/actors").first().value
+    assert actors_header == "actor_id:ID(Actor),actor_login"
