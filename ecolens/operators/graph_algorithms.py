@@ -143,7 +143,8 @@ def _symmetric(edges: DataFrame, weighted: bool) -> DataFrame:
 
 
 def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_iter: int = 10,
-            tol: float = 1e-4, weighted: bool = False, seed: int = 7) -> DataFrame:
+            tol: float = 1e-4, weighted: bool = False, seed: int = 7,
+            movers: int = 2) -> DataFrame:
     """Louvain community detection (Blondel et al., 2008) as DataFrame rounds.
 
     Each round every node computes the modularity gain of joining each
@@ -169,14 +170,17 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_ite
         k = adj.groupBy("i").agg(F.sum("w").alias("k"))
         comm = cut_lineage(k.select(F.col("i").alias("node"), "k",
                                     F.col("i").alias("comm")).repartition(n, "node"))
-        q_old = _level_modularity(adj, comm, two_m)
-        moved_any = False
+        self_w = adj.where(F.col("i") == F.col("j")).agg(F.sum("w")).first()[0] or 0.0
         state = RoundState()
+        options = state.keep(_options(adj, comm, two_m))
+        q_old = _modularity_of(options, comm, self_w, two_m)
+        moved_any = False
         for it in range(max_iter):
-            proposal = state.keep(_best_moves(adj, comm, two_m, seed + 31 * level + it))
-            q_new = _level_modularity(adj, proposal, two_m)
+            proposal = state.keep(_moves(options, comm, seed + 31 * level + it, movers))
+            proposed_options = state.keep(_options(adj, proposal, two_m))
+            q_new = _modularity_of(proposed_options, proposal, self_w, two_m)
             if q_new > q_old + tol:
-                comm, q_old, moved_any = proposal, q_new, True
+                comm, options, q_old, moved_any = proposal, proposed_options, q_new, True
             elif it > 0:
                 break
         if not moved_any:
@@ -194,18 +198,9 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_ite
     return mapping.join(label, "node").select("repo_id", "community")
 
 
-def _level_modularity(adj: DataFrame, comm: DataFrame, two_m: float) -> float:
-    c = comm.select("node", "comm")
-    a = (adj.join(c.select(F.col("node").alias("i"), F.col("comm").alias("ci")), "i")
-         .join(c.select(F.col("node").alias("j"), F.col("comm").alias("cj")), "j"))
-    inside = a.where(F.col("ci") == F.col("cj")).agg(F.sum("w")).first()[0] or 0.0
-    tot = comm.groupBy("comm").agg(F.sum("k").alias("t"))
-    spread = tot.agg(F.sum(F.pow(F.col("t") / two_m, 2))).first()[0] or 0.0
-    return inside / two_m - spread
-
-
-def _best_moves(adj: DataFrame, comm: DataFrame, two_m: float, salt: int) -> DataFrame:
-    n = _parts(adj)
+def _options(adj: DataFrame, comm: DataFrame, two_m: float) -> DataFrame:
+    """Per node and neighbouring (or own) community: the links into it and the
+    modularity gain of joining it, ``g``. One pass over the adjacency."""
     own = comm.select(F.col("node").alias("i"), F.col("k").alias("ki"), F.col("comm").alias("own"))
     tot = comm.groupBy("comm").agg(F.sum("k").alias("tot"))
     links = (adj.where(F.col("i") != F.col("j"))
@@ -216,12 +211,27 @@ def _best_moves(adj: DataFrame, comm: DataFrame, two_m: float, salt: int) -> Dat
                .join(own, "i").join(tot, "comm"))
     gain = F.col("kic") - F.col("ki") * (
         F.col("tot") - F.when(F.col("comm") == F.col("own"), F.col("ki")).otherwise(0.0)) / two_m
-    scored = options.select("i", "comm", "own", F.round(gain, 12).alias("g"))
-    best = scored.groupBy("i").agg(
+    return options.select("i", "comm", "own", "kic", F.round(gain, 12).alias("g"))
+
+
+def _modularity_of(options: DataFrame, comm: DataFrame, self_w: float, two_m: float) -> float:
+    """Modularity of the assignment ``options`` was built from: links inside a
+    node's own community, plus self-loops, minus the squared community degrees."""
+    inside = options.where(F.col("comm") == F.col("own")).agg(F.sum("kic")).first()[0] or 0.0
+    tot = comm.groupBy("comm").agg(F.sum("k").alias("t"))
+    spread = tot.agg(F.sum(F.pow(F.col("t") / two_m, 2))).first()[0] or 0.0
+    return (inside + self_w) / two_m - spread
+
+
+def _moves(options: DataFrame, comm: DataFrame, salt: int, movers: int = 2) -> DataFrame:
+    """Each selected node moves to its best community when that beats staying;
+    ties go to the smallest community id."""
+    n = _parts(comm)
+    best = options.groupBy("i").agg(
         F.max(F.struct(F.col("g"), (-F.col("comm")).alias("neg"))).alias("b"),
         F.max(F.when(F.col("comm") == F.col("own"), F.col("g"))).alias("g_own"),
         F.first("own").alias("own"))
-    may_move = (F.pmod(F.xxhash64(F.col("i"), F.lit(salt)), F.lit(2)) == 0)
+    may_move = (F.pmod(F.xxhash64(F.col("i"), F.lit(salt)), F.lit(movers)) == 0)
     target = F.when(may_move & (F.col("b.g") > F.col("g_own")), -F.col("b.neg")).otherwise(F.col("own"))
     moves = best.select(F.col("i").alias("node"), target.alias("comm"))
     return comm.select("node", "k").join(moves, "node").repartition(n, "node")
