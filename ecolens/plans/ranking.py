@@ -16,6 +16,7 @@ from ecolens.functions.columns import DEFAULT_AS_OF
 from ecolens.operators import membership as M
 from ecolens.operators import metrics as X
 from ecolens.operators import ranking as R
+from ecolens.session import materialize
 from ecolens.sources.tables import Warehouse
 
 METHODS = ("log", "saturation", "minmax", "zscore", "quantile")
@@ -23,14 +24,16 @@ METHODS = ("log", "saturation", "minmax", "zscore", "quantile")
 
 def rank_repos(events: DataFrame, repos: DataFrame, names: DataFrame, bot_list: DataFrame,
                method: str = "log", as_of: str = DEFAULT_AS_OF, n: int = 10,
-               bounds=None) -> DataFrame:
+               bounds=None, metrics: DataFrame | None = None) -> DataFrame:
     """Top ``n`` repos per listed ecosystem under one scoring ``method``.
 
     Returns ``(eco_name, repo_id, repo_name, rn, score)``. ``bounds`` applies
     to the quantile method: a dict of (P5, P95) per metric, or a
-    :func:`metric_quantiles` row; the default is the fixed bounds.
+    :func:`metric_quantiles` row; the default is the fixed bounds. ``metrics``
+    may pass :func:`repo_metrics` output already computed for the same inputs.
     """
-    metrics = X.repo_metrics(events, bot_list, as_of)
+    if metrics is None:
+        metrics = X.repo_metrics(events, bot_list, as_of)
     if method == "saturation":
         selected = M.selected_ecosystems(repos, names)
         contributors = X.ecosystem_contributors(events, selected, bot_list, as_of)
@@ -110,9 +113,15 @@ def repo_rank_quantile_data_bounds(spark: SparkSession, root: str, as_of: str =
 
 def ranking_method_comparison(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                               n: int = 10) -> DataFrame:
-    """Side-by-side ranks of every top repo under the five methods."""
+    """Side-by-side ranks of every top repo under the five methods.
+
+    The per-repo metrics are computed once and written as a table in the
+    shared checkpoint folder, so the event table is scanned once, not five
+    times.
+    """
     events, repos, names, bots = _inputs(spark, root)
-    parts = [rank_repos(events, repos, names, bots, m, as_of, n)
+    metrics = materialize(X.repo_metrics(events, bots, as_of), "metrics")
+    parts = [rank_repos(events, repos, names, bots, m, as_of, n, metrics=metrics)
              .select("eco_name", "repo_id", F.lit(m).alias("method"), "rn")
              for m in METHODS]
     allr = parts[0]
