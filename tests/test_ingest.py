@@ -110,3 +110,22 @@ def test_read_raw_gzip_archive(spark, tmp_path):
     assert got == [("2025/01/01/2025-01-01-10.json.gz", 1), ("2025/01/01/2025-01-01-10.json.gz", 2),
                    ("2025/01/01/2025-01-01-10.json.gz", 3), ("2025/01/01/2025-01-01-2.json.gz", 1)]
     assert sorted(r.id for r in clean_events(lines).collect()) == [7, 8]
+
+
+def test_rewriting_an_hour_replaces_only_that_hour(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ecolens.sources import sinks as SK
+    out = str(tmp_path / "x")
+    lines = Warehouse(spark, odd).archive_lines
+    P.structured_csv(spark, lines, out)
+    before = {(r.date, r.hour): r["count"] for r in
+              SK.read_csv(spark, f"{out}/events").groupBy("date", "hour").count().collect()}
+    one = "2025/01/01/2025-01-01-0.json.gz"
+    P.structured_csv(spark, lines.where(F.col("file_path") == one).limit(5), out)
+    after = {(r.date, r.hour): r["count"] for r in
+             SK.read_csv(spark, f"{out}/events").groupBy("date", "hour").count().collect()}
+    changed = {k for k in before if before[k] != after.get(k)}
+    import datetime
+    hour0 = (datetime.date(2025, 1, 1), 0)
+    assert changed == {hour0} and after[hour0] <= 5
