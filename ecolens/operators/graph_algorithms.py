@@ -24,15 +24,26 @@ def _parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge also in the reverse direction (for undirected use)."""
+    rev = edges.withColumnRenamed("src", "_s").withColumnRenamed("dst", "src") \
+        .withColumnRenamed("_s", "dst").select(*edges.columns)
+    return edges.unionByName(rev)
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             max_iter: int = 20, tol: float = 1e-7, weighted: bool = False) -> DataFrame:
+             max_iter: int = 20, tol: float = 1e-7, weighted: bool = False,
+             directed: bool = True) -> DataFrame:
     """Unnormalised PageRank: ``r(v) = (1 - d) + d * sum r(u) * share(u -> v)``.
 
     ``vertices`` has ``repo_id``; ``edges`` has directed ``src``, ``dst`` and,
     when ``weighted``, ``weight``. Every vertex starts at ``1 - d``; dangling
     mass is not redistributed. Stops after the first round whose largest
-    change is below ``tol`` or after ``max_iter`` rounds.
+    change is below ``tol`` or after ``max_iter`` rounds. ``directed=False``
+    follows every edge both ways.
     """
+    if not directed:
+        edges = both_ways(edges)
     n = _parts(edges)
     w = F.col("weight").cast("double") if weighted else F.lit(1.0)
     e = edges.select("src", "dst", w.alias("w"))
@@ -84,13 +95,17 @@ class NotConverged(RuntimeError):
     """An iterative job reached its round limit before converging."""
 
 
-def shortest_paths(edges: DataFrame, source, max_rounds: int = 1000) -> DataFrame:
+def shortest_paths(edges: DataFrame, source, max_rounds: int = 1000,
+                   directed: bool = True) -> DataFrame:
     """``(target_repo_id, total_cost)`` from ``source`` over directed ``(src, dst, cost)``.
 
     Bellman-Ford relaxation: each round extends the improved frontier by one
     edge. ``source`` is an id or a one-value column (for example a scalar
     subquery). Raises :class:`NotConverged` at ``max_rounds``.
+    ``directed=False`` follows every edge both ways.
     """
+    if not directed:
+        edges = both_ways(edges)
     n = _parts(edges)
     links = materialize(edges.select("src", "dst", F.col("cost").cast("double")), "links")
     start = F.lit(source) if isinstance(source, int) else source

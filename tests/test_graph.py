@@ -124,3 +124,14 @@ def test_graph_csv_export_headers_and_counts(spark, odd, tmp_path):
         "event_id,:START_ID(Actor),:END_ID(Repo),org_id,org_login,event_type,abnormal,created_at,:TYPE"]
     actors_header = spark.read.text(f"{out}/actors").first().value
     assert actors_header == "actor_id:ID(Actor),actor_login"
+
+
+def test_undirected_options(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (1, 3, 5.0)],
+                                  "src long, dst long, cost double")
+    back = {r.target_repo_id: r.total_cost for r in A.shortest_paths(edges, 3, directed=False).collect()}
+    assert back == {2: 1.0, 1: 2.0}
+    verts = spark.createDataFrame([(1,), (2,)], "repo_id long")
+    pr = {r.repo_id: r.score for r in
+          A.pagerank(verts, edges.select("src", "dst").limit(1), directed=False).collect()}
+    assert math.isclose(pr[1], pr[2])
