@@ -219,13 +219,23 @@ def community_members(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("community", "repo_name", "repo_id"))
 
 
-def community_central_repos(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
-    """The most central repos by PageRank, with their community labels."""
+def community_central_repos(spark: SparkSession, root: str, n: int = 50,
+                            per_community: int | None = None) -> DataFrame:
+    """The most central repos by PageRank, with their community labels.
+
+    By default the ``n`` highest scores overall; with ``per_community=k``
+    the ``k`` highest of each community instead (a map-side limited window).
+    """
     g, pairs, labels = _communities(spark, root)
     scores = A.pagerank(g.repos, pairs)
-    return (scores.join(labels, "repo_id").join(g.repos, "repo_id")
-            .select("community", "repo_id", "repo_name", "score")
-            .orderBy(F.desc("score"), F.asc("repo_id")).limit(n))
+    rows = (scores.join(labels, "repo_id").join(g.repos, "repo_id")
+            .select("community", "repo_id", "repo_name", "score"))
+    if per_community:
+        w = Window.partitionBy("community").orderBy(F.desc("score"), F.asc("repo_id"))
+        return (rows.withColumn("rn", F.row_number().over(w))
+                .where(F.col("rn") <= per_community).drop("rn")
+                .orderBy("community", F.desc("score"), "repo_id"))
+    return rows.orderBy(F.desc("score"), F.asc("repo_id")).limit(n)
 
 
 def community_pagerank_top(spark: SparkSession, root: str, per_community: int = 5) -> DataFrame:
