@@ -70,25 +70,32 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(repo_id, component)``: the smallest id reachable over undirected edges."""
-    n = _parts(edges)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = materialize(both.distinct(), "adjacency")
-    labels = cut_lineage(adj.select(F.col("src").alias("repo_id")).distinct()
-                         .withColumn("component", F.col("repo_id")).repartition(n, "repo_id"))
-    state = RoundState()
+    """``(repo_id, component)``: the smallest id reachable over undirected edges.
+
+    Alternates two rewrites of the edge list (Kiveris et al., 2014) until it no
+    longer changes. The first ties every larger neighbour of a vertex to the
+    smallest one, the second ties the smaller neighbours to it. Rounds grow with
+    the logarithm of the longest path, and no vertex gathers its neighbours.
+    """
+    ends = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    ends = materialize(ends.distinct(), "component-links")
+    vertices = ends.select(F.explode(F.array("u", "v")).alias("repo_id")).distinct()
+    links, state = ends.where("u != v"), None
     while True:
-        offer = (adj.join(labels.withColumnRenamed("repo_id", "src"), "src")
-                 .groupBy("dst").agg(F.min("component").alias("offer")))
-        new = state.keep(
-            labels.join(offer.withColumnRenamed("dst", "repo_id"), "repo_id", "left")
-            .select("repo_id", F.least("component", F.coalesce("offer", "component"))
-                    .alias("component"), F.col("component").alias("old")))
-        changed = new.where(F.col("component") != F.col("old")).limit(1).count()
-        labels = new.select("repo_id", "component")
-        if changed == 0:
-            return labels
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (both.join(least, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        links = materialize(small, "component-links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return (vertices.join(links.select(F.col("u").alias("repo_id"), "v"), "repo_id", "left")
+            .select("repo_id", F.coalesce("v", "repo_id").alias("component")))
 
 
 class NotConverged(RuntimeError):

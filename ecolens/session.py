@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return configure(spark)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python tasks of the session, once.
+
+    Jobs whose tasks run Python call it, so the package needs no installation on
+    the executors.
+    """
+    if any(path.endswith("/ecolens.zip") for path in spark.sparkContext.listFiles):
+        return
+    package = Path(__file__).parent
+    archive = f"{tempfile.mkdtemp(prefix='ecolens-')}/ecolens.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in sorted(package.rglob("*.py")):
+            out.write(module, module.relative_to(package.parent))
+    spark.sparkContext.addPyFile(archive)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
