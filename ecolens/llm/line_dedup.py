@@ -5,24 +5,24 @@ are put in one order for all lines, rarest first; two lines whose similarity rea
 threshold then share a shingle among the first few of each, their prefixes. Rarity comes
 from the frequencies of words over all documents: a shingle is as rare as its words.
 
-Equal lines are folded into one first. Lines that share a prefix shingle are tied to one
-line of those that hold it, not to each other, so ties grow with the lines. Connected lines
-form candidate groups, which are dealt into blocks. Within a task, the length and position
-filters bound the overlap of two lines, and what passes is verified exactly.
+Equal lines are folded into one first. The lines that hold a prefix shingle form a list;
+shingles with the same lines share one list. Long lists are dealt into blocks, so that every
+two lines of a list meet in some task. There, the length and position filters bound the overlap
+of two lines, and what passes is verified exactly. A task returns a row for each line at most,
+never a row for each pair.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecolens.llm.text import SPACES, jaccard, small_batches, utf8, window_hashes, with_block_pairs, word_hashes
-from ecolens.operators.graph_algorithms import connected_components
 from ecolens.session import materialize
 
 
@@ -40,76 +40,91 @@ def frequent_words(docs: DataFrame, text_col: str = "text", most: int = 20_000)
 
 
 class LineShingles:
-    """The shingles of a line in order of rarity."""
+    """The shingles of lines in order of rarity."""
 
     def __init__(self, counts: dict[int, float], width: int, threshold: float):
         self.known = np.array(sorted(counts), dtype=np.uint64)
         self.logs = np.array([counts[int(k)] for k in self.known])
         self.width, self.threshold = width, threshold
 
-    def ordered(self, words: list[bytes]) -> np.ndarray:
-        hashes = word_hashes(words)
+    def ordered(self, lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles of some lines, line by line and rarest first, and where each
+        line starts. Every line has at least ``width`` words."""
+        sizes = np.array([len(w) for w in lines], dtype=np.int64)
+        hashes = word_hashes([w for words in lines for w in words])
         common = np.zeros(len(hashes))
-        if len(self.known):
+        if len(self.known) and len(hashes):
             at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
             common = np.where(self.known[at] == hashes, self.logs[at], 0.0)
+        owner = np.repeat(np.arange(len(lines)), sizes)
         grams = window_hashes(hashes, self.width)
-        # Summed in one order per window, so that equal shingles weigh exactly the same.
+        # Added up in the order of the words, so that equal shingles weigh exactly the same.
         weight = sum(common[j:j + len(grams)] for j in range(self.width))
-        grams, first = np.unique(grams, return_index=True)
-        return grams[np.lexsort((grams, weight[first]))]
+        inside = owner[:len(grams)] == owner[self.width - 1:]
+        grams, weight, owner = grams[inside], weight[inside], owner[:len(inside)][inside]
+        order = np.lexsort((grams, weight, owner))
+        grams, owner = grams[order], owner[order]
+        new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])])[:len(grams)]
+        return grams[new], np.searchsorted(owner[new], np.arange(len(lines) + 1))
 
-    def prefix(self, ordered: np.ndarray) -> np.ndarray:
-        """The part in which lines that reach the threshold share a shingle."""
-        return ordered[:len(ordered) - math.ceil(self.threshold * len(ordered) - 1e-9) + 1]
+    def prefix_sizes(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its rarest shingles a line shares one of with any line that it matches."""
+        return sizes - np.ceil(self.threshold * sizes - 1e-9).astype(np.int64) + 1
 
 
 def _lines(shingles, width: int):
     def run(batches):
         make = shingles.value
-        for pdf in batches:
-            rows = []
-            for doc, text in zip(pdf["doc"], pdf["text"]):
+        for batch in batches:
+            docs, numbers, lines = [], [], []
+            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
                 for number, line in enumerate(text.split(b"\n")):
                     words = line.split()
                     if len(words) >= width:
-                        ordered = make.ordered(words)
-                        digest = hashlib.blake2b(np.sort(ordered).tobytes(), digest_size=8).digest()
-                        rows.append((doc, number, int.from_bytes(digest, "little", signed=True),
-                                     make.prefix(ordered).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc", "line", "line_set", "prefix"])
+                        docs.append(doc)
+                        numbers.append(number)
+                        lines.append(words)
+            grams, starts = make.ordered(lines)
+            sizes = np.diff(starts)
+            mixed = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed ^= mixed >> np.uint64(30)
+            sets = np.add.reduceat(mixed, starts[:-1]) if len(lines) else np.zeros(0, np.uint64)
+            few = make.prefix_sizes(sizes)
+            place = np.arange(len(grams)) - np.repeat(starts[:-1], sizes)
+            prefixes = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(few)]).astype(np.int32)),
+                pa.array(grams[place < np.repeat(few, sizes)].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(sets.view(np.int64)),
+                 prefixes], ["doc", "line", "line_set", "prefix"])
     return run
 
 
 def _verify(shingles, threshold: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         make = shingles.value
-        pdf = pdf.drop_duplicates("line_set").sort_values(["doc", "line"])
-        sets = [make.ordered(t.split(b"\n")[n].split()) for t, n in zip(pdf["text"], pdf["line"])]
-        sizes = np.array([len(s) for s in sets])
-        # Length filter: the smaller set must reach the threshold of the larger one.
-        fits = np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes) - 1e-9
-        # Position filter: the overlap is at most what follows the first shared shingle.
-        place: dict[int, list[tuple[int, int]]] = {}
-        for i, s in enumerate(sets):
-            for at, gram in enumerate(make.prefix(s).tolist()):
-                place.setdefault(gram, []).append((i, at))
-        left = np.zeros(fits.shape)
-        for held in place.values():
-            if len(held) > 1:
-                i, at = np.array(held).T
-                rest = sizes[i] - at
-                left[np.ix_(i, i)] = np.maximum(left[np.ix_(i, i)], np.minimum.outer(rest, rest))
-        total = np.add.outer(sizes, sizes)
-        fits &= left >= threshold / (1 + threshold) * total - 1e-9
-        fits &= np.tri(len(sets), k=-1, dtype=bool)
-        block = pdf["block"].to_numpy()
-        if pdf["block_a"].iloc[0] != pdf["block_b"].iloc[0]:
-            fits &= block[:, None] != block[None, :]
-        rows = np.flatnonzero(fits.any(axis=1) | fits.any(axis=0))
-        if len(rows):
-            fits[np.ix_(rows, rows)] &= jaccard([sets[i] for i in rows]) >= threshold
-        return pdf.loc[fits.any(axis=1), ["line_set"]]
+        pdf = pdf.sort_values(["part", "block_a", "block_b", "doc", "line"], ignore_index=True)
+        grams, starts = make.ordered([t.split() for t in pdf["text"]])
+        all_sizes, places, blocks = np.diff(starts), pdf["at"].to_numpy(), pdf["block"].to_numpy()
+        across = (pdf["block_a"] != pdf["block_b"]).to_numpy()
+        near = np.zeros(len(pdf), bool)
+        keys = pdf[["part", "block_a", "block_b"]].to_numpy()
+        bounds = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            sizes, left = all_sizes[a:b], all_sizes[a:b] - places[a:b]
+            # The smaller set must reach the threshold of the larger one, and what follows the first
+            # shared shingle in either set must hold the whole overlap.
+            fits = np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes) - 1e-9
+            fits &= (np.minimum.outer(left, left)
+                     >= threshold / (1 + threshold) * np.add.outer(sizes, sizes) - 1e-9)
+            fits &= np.tri(b - a, k=-1, dtype=bool)
+            if across[a]:
+                fits &= blocks[a:b, None] != blocks[None, a:b]
+            rows = np.flatnonzero(fits.any(axis=1) | fits.any(axis=0))
+            if len(rows):
+                sets = [grams[starts[a + i]:starts[a + i + 1]] for i in rows]
+                near[a + rows] |= (fits[np.ix_(rows, rows)] & (jaccard(sets) >= threshold)).any(axis=1)
+        return pdf.loc[near, ["line_set"]].drop_duplicates()
     return run
 
 
@@ -130,26 +145,33 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                        utf8(text_col).alias("text")).where("doc is not null")
     shared = docs.sparkSession.sparkContext.broadcast(
         LineShingles(frequent_words(docs, text_col), width, threshold))
-    lines = materialize(texts.mapInPandas(
+    lines = materialize(texts.mapInArrow(
         _lines(shared, width), "doc bigint, line int, line_set bigint, prefix array<bigint>"), "lines")
     sets = (lines.groupBy("line_set").agg(F.min(F.struct("doc", "line", "prefix")).alias("first"))
             .select("line_set", "first.*"))
-    sets = materialize(sets, "line-sets")
-    holders = sets.select("line_set", F.explode("prefix").alias("shingle"))
-    hub = F.min("line_set").over(Window.partitionBy("shingle"))
-    ties = holders.select("line_set", hub.alias("hub")).where("line_set != hub").distinct()
-    groups = connected_components(ties.select(F.col("line_set").alias("src"), F.col("hub").alias("dst")))
-    candidates = (sets.select("line_set", F.col("doc").alias("holder"), "line")
-                  .join(groups.select(F.col("repo_id").alias("line_set"), F.col("component").alias("part")),
-                        "line_set"))
-    near = (with_block_pairs(candidates, "part", "line_set", block)
-            .join(texts, F.col("holder") == F.col("doc"))
-            .select("part", "block_a", "block_b", "block", "line_set", "doc", "line", "text")
-            .groupBy("part", "block_a", "block_b")
-            .applyInPandas(_verify(shared, threshold), "line_set bigint").distinct()
+    holding = Window.partitionBy("shingle")
+    lists = (sets.select("line_set", "doc", "line", F.posexplode("prefix").alias("at", "shingle"))
+             .withColumn("held", F.count("*").over(holding))
+             .withColumn("members", F.bit_xor(F.xxhash64("line_set")).over(holding))
+             .where("held > 1")
+             .groupBy(F.xxhash64("held", "members").alias("part"), "line_set", "doc", "line")
+             .agg(F.min("at").alias("at")))
+    lists = materialize(lists, "line-lists")
+    wanted = (lists.select("doc", "line", "line_set").distinct()
+              .groupBy(F.col("doc").alias("holder")).agg(F.collect_list(F.struct("line_set", "line")).alias("wanted")))
+    found = (docs.select(F.col(id_col).cast("bigint").alias("doc"), F.split(text_col, "\n").alias("parts"))
+             .join(wanted, F.col("doc") == F.col("holder"))
+             .select("parts", F.inline("wanted"))
+             .select(F.col("line_set").alias("found"), F.get("parts", "line").cast("binary").alias("text")))
+    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = (with_block_pairs(lists, "part", "line_set", block)
+            .join(found, F.col("line_set") == F.col("found"))
+            .withColumn("task", F.pmod(F.xxhash64("part", "block_a", "block_b"), F.lit(tasks)))
+            .select("task", "part", "block_a", "block_b", "block", "line_set", "doc", "line", "at", "text")
+            .groupBy("task").applyInPandas(_verify(shared, threshold), "line_set bigint").distinct()
             .withColumn("near", F.lit(True)))
     removed = (lines.select("doc", "line", "line_set")
-               .join(sets.select("line_set", F.struct("doc", "line").alias("first")), "line_set")
+               .join(lines.groupBy("line_set").agg(F.min(F.struct("doc", "line")).alias("first")), "line_set")
                .join(near, "line_set", "left")
                .where(F.col("near") | (F.struct("doc", "line") != F.col("first")))
                .groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))

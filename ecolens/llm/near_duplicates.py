@@ -3,9 +3,9 @@
 The join works in four steps, each of which moves rows in proportion to the
 documents:
 
-1. Every document gets a MinHash signature. Bands of eight values are hashed to
-   keys, and each document is tied to the smallest id under each of its keys,
-   never to every other document there.
+1. Every document gets a MinHash signature. Bands of six values are hashed to
+   keys, and each document is tied to the smallest and the largest id under each of
+   its keys, never to every other document there.
 2. MinHash values of the tied documents are compared a few at a time. A tie is
    dropped as soon as the posterior probability that its similarity reaches the
    linking floor falls below the tolerance.
@@ -17,8 +17,8 @@ documents:
    row for each document: its number of links and the smallest document of its
    linked part.
 
-Sixty-four bands of eight values miss a pair of similarity 0.8 with a
-probability of 8 in a million.
+Forty bands of six values miss a pair of similarity 0.8 with a probability of 5 in a
+million.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from ecolens.llm.text import jaccard, shingles, small_batches, utf8, with_block_
 from ecolens.operators.graph_algorithms import connected_components
 from ecolens.session import materialize
 
-BANDS, BAND_ROWS = 64, 8
+BANDS, BAND_ROWS = 40, 6
 COMPARED = 128          # MinHash values that the posterior test may look at
 STEP = 16               # values compared between two tests
 
@@ -50,9 +50,10 @@ def minhashes(members: np.ndarray, count: int = BANDS * BAND_ROWS) -> np.ndarray
     """The first ``count`` MinHash values of a set of 64-bit hashes."""
     x = (members >> np.uint64(32)).astype(np.uint32)
     out = np.empty(count, np.uint32)
-    for a in range(0, count, 64):
-        b = min(a + 64, count)
-        out[a:b] = ((x[None, :] ^ _FLIPS[a:b, None]) * _FACTORS[a:b, None]).min(axis=1)
+    for a in range(0, count, 16):
+        values = x[None, :] ^ _FLIPS[a:a + 16, None]
+        values *= _FACTORS[a:a + 16, None]
+        out[a:a + 16] = values.min(axis=1)
     return out
 
 
@@ -118,7 +119,8 @@ def _verify(width: int, threshold: float, needed: list[int]):
         sets = [shingles(t, width) for t in pdf["text"]]
         n, block = len(pdf), pdf["block"].to_numpy()
         values = np.stack([minhashes(s, COMPARED) for s in sets])
-        linked = np.stack([plausible(values[i], values, needed) for i in range(n)])
+        linked = np.concatenate([plausible(values[a:a + 64, None], values[None], needed)
+                                 for a in range(0, n, 64)])
         linked[np.arange(n), np.arange(n)] = False
         if pdf["block_a"].iloc[0] != pdf["block_b"].iloc[0]:
             linked &= block[:, None] != block[None, :]
@@ -149,7 +151,7 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A null text counts as empty. Texts without words match nothing; texts shorter
     than a shingle match if their words are equal. Ids name documents: rows that
-    repeat an id count as copies. Rows without an id are left out, and extra
+    repeat an id each get a row but count as one document. Rows without an id are left out, and extra
     columns are ignored. An empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -159,9 +161,10 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
         _signatures(ngram), "doc bigint, digest binary, signature binary, keys array<bigint>"),
         "signatures")
     keyed = signed.select("doc", F.explode("keys").alias("key"))
-    hubs = (keyed.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last"))
-            .where("hub < last").select("key", "hub"))
-    ties = keyed.join(hubs, "key").where("doc != hub").select("doc", "hub").distinct()
+    hubs = (keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+            .where("first < last").select("key", F.array("first", "last").alias("hubs")))
+    ties = (keyed.join(hubs, "key").select("doc", F.explode("hubs").alias("hub"))
+            .where("doc != hub").distinct())
     signature = signed.select("doc", "signature").dropDuplicates(["doc"])
     edges = (ties.join(signature, "doc")
              .join(signature.select(F.col("doc").alias("hub"),
@@ -171,7 +174,7 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_components(edges).select(F.col("repo_id").alias("doc"),
                                                 F.col("component").alias("part"))
 
-    members = materialize(signed.select("doc", "digest").join(groups, "doc"), "members")
+    members = materialize(signed.select("doc", "digest").distinct().join(groups, "doc"), "members")
     reps = members.groupBy("part", "digest").agg(F.min("doc").alias("rep"), F.count("*").alias("copies"))
     dealt = with_block_pairs(reps.select("part", "rep", "copies"), "part", "rep", block)
     verified = materialize(

@@ -81,15 +81,18 @@ class PieceCodec:
 
     def pieces(self, unit: str) -> list[str]:
         """The pieces of a word, from the table of last pieces."""
-        ending: list[list[str]] = [[c] for c in unit]
+        last, done, known = [""] * (len(unit) + 1), 0, self._compatible
         for end, piece in self.automaton.iter(unit):
-            ending[end].append(piece)
-        last = [""] * (len(unit) + 1)
-        for end, found in enumerate(ending, 1):
-            for piece in reversed(found):
-                if self.compatible(last[end - len(piece)], piece):
-                    last[end] = piece
-                    break
+            for done in range(done + 1, end + 1):
+                last[done] = last[done] or unit[done - 1]
+            if not last[end + 1]:
+                before = last[end + 1 - len(piece)]
+                fits = known.get((before, piece))
+                if self.compatible(before, piece) if fits is None else fits:
+                    last[end + 1] = piece
+        # Where no longer piece is the last one, the character itself is.
+        for done in range(done + 1, len(unit) + 1):
+            last[done] = last[done] or unit[done - 1]
         out, end = [], len(unit)
         while end:
             out.append(last[end])

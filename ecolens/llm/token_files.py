@@ -11,6 +11,9 @@ Files are in ascending order of document id. Each segment can be read without th
 
 from __future__ import annotations
 
+import os
+from array import array
+
 import numpy as np
 import pandas as pd
 import zstandard
@@ -50,19 +53,21 @@ class WordTokenizer(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
 
+    def learn(self, texts: list[bytes]) -> None:
+        """Encode the words of some texts that are not remembered, all at once."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = list(set().union(*(t.split() for t in texts)).difference(self))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) + len(new) > REMEMBERED:
-                self.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.__getitem__, words))
+        """The packed ids of a text whose words have been learned."""
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -91,6 +96,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                                 columns=["file", "segment", "n_ids", "doc_ids", "lengths", "planes"])
 
         for pdf in batches:
+            tokenizer.learn(pdf["text"].tolist())
             for doc, text in zip(pdf["doc"], pdf["text"]):
                 held.append((None if pd.isna(doc) else int(doc), tokenizer.encode(text) + end))
                 size += len(held[-1][1]) // 4
