@@ -106,14 +106,25 @@ def not_bot_login(login: str | Column = "actor_login", marker: str = BOT_LOGIN_M
 
 # --- ecosystem marks -------------------------------------------------------
 
+def is_one_json_value(text: str) -> Column:
+    """Whether a text is exactly one valid JSON value.
+
+    The parser stops after the first value and takes single quotes; inside an array of one
+    element, neither trailing text nor a second value passes.
+    """
+    inside = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<string>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(inside) == 1, F.lit(False))
+
+
 def mark_map(marks: str = "upstream_marks") -> Column:
     """Object-shaped marks as ``map<name, raw JSON value>``; null for other shapes."""
-    return F.from_json(F.col(marks), "map<string,string>")
+    return F.when(is_one_json_value(marks), F.from_json(F.col(marks), "map<string,string>"))
 
 
 def mark_array(marks: str = "upstream_marks") -> Column:
     """Array-shaped marks as ``array<string>``; null for other shapes."""
-    return F.from_json(F.col(marks), "array<string>")
+    return F.when(is_one_json_value(marks), F.from_json(F.col(marks), "array<string>"))
 
 
 def is_root_value(value: Column) -> Column:

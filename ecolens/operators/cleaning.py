@@ -38,10 +38,10 @@ def _bigint(col: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``is_object`` (the line is a JSON object) and the parsed envelope ``e``."""
+    """Adds ``is_object`` (the line is one valid JSON object) and the parsed envelope ``e``."""
     return lines.select(
         "*",
-        F.json_object_keys("line").isNotNull().alias("is_object"),
+        (F.json_object_keys("line").isNotNull() & C.is_one_json_value("line")).alias("is_object"),
         F.from_json("line", schemas.RAW_EVENT).alias("e"))
 
 

@@ -98,23 +98,28 @@ class Graph:
     edges: DataFrame
 
 
+SPACE = " \t\n\r\x0b\f"
+
+
 def build_graph(events: DataFrame, actors: DataFrame, repos: DataFrame,
                 extra_columns=()) -> Graph:
     """A consistent graph: trimmed names, one vertex per id, no dangling edge.
 
-    When an id repeats in a dimension the smallest trimmed text wins. Edges
-    are the distinct event ids whose two ends are vertices; ``extra_columns``
-    carries further event columns (for example ``payload``) on the edges.
+    White space around names is removed. When an id repeats in a dimension the
+    smallest trimmed text wins. Edges are the distinct events whose two ends are
+    vertices: rows with one id are copies, so removing equal rows leaves one for
+    each id, and filters on the edges still reach the event scan.
+    ``extra_columns`` carries further event columns (for example ``payload``).
     """
     a = (actors.where(F.col("actor_id").isNotNull()).groupBy("actor_id")
-         .agg(F.min(F.trim("actor_login")).alias("actor_login")))
+         .agg(F.min(F.btrim("actor_login", F.lit(SPACE))).alias("actor_login")))
     r = (repos.where(F.col("repo_id").isNotNull()).groupBy("repo_id")
-         .agg(F.min(F.trim("repo_name")).alias("repo_name")))
+         .agg(F.min(F.btrim("repo_name", F.lit(SPACE))).alias("repo_name")))
     cols = ["id", "actor_id", "repo_id", "event_type", "created_at", *extra_columns]
     edges = (events.select(*cols)
              .join(a.select("actor_id"), "actor_id", "left_semi")
              .join(r.select("repo_id"), "repo_id", "left_semi")
-             .dropDuplicates(["id"])
+             .distinct()
              .select(F.col("id").alias("event_id"), "actor_id", "repo_id", "event_type",
                      "created_at", *extra_columns))
     return Graph(a, r, edges)
@@ -233,8 +238,13 @@ def co_interaction_edges(edges: DataFrame, block_size: int = 1000) -> DataFrame:
 
 def co_developed_edges(edges: DataFrame, threshold: int = 10,
                        block_size: int = 1000) -> DataFrame:
-    """Repo pairs with more than ``threshold`` distinct shared actors; weight = that count."""
-    present = edges.select("actor_id", "repo_id").distinct().withColumn("one", F.lit(1))
+    """Repo pairs with more than ``threshold`` distinct shared actors; weight = that count.
+
+    A repo with no more actors than that cannot be in such a pair and is dropped first.
+    """
+    present = edges.select("actor_id", "repo_id").distinct()
+    busy = present.groupBy("repo_id").agg(F.count("*").alias("n")).where(F.col("n") > threshold)
+    present = present.join(busy.select("repo_id"), "repo_id", "left_semi").withColumn("one", F.lit(1))
     return (repo_pairs(present, "one", block_size)
             .groupBy("src", "dst").agg(F.count("*").alias("weight"))
             .where(F.col("weight") > threshold))

@@ -14,6 +14,8 @@ round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,12 +122,11 @@ def shortest_paths(edges: DataFrame, source, max_rounds: int = 1000,
                        .select(start.cast("bigint").alias("repo_id"), F.lit(0.0).alias("d"))
                        .repartition(n, "repo_id"))
     frontier = dist
-    state = RoundState()
     for _ in range(max_rounds):
         offers = (links.join(frontier.withColumnRenamed("repo_id", "src"), "src")
                   .groupBy("dst").agg(F.min(F.col("d") + F.col("cost")).alias("nd"))
                   .withColumnRenamed("dst", "repo_id"))
-        better = state.keep(
+        better = cut_lineage(
             offers.join(dist, "repo_id", "left")
             .where(F.col("d").isNull() | (F.col("nd") < F.col("d")))
             .select("repo_id", F.col("nd").alias("d")))
@@ -133,7 +134,7 @@ def shortest_paths(edges: DataFrame, source, max_rounds: int = 1000,
             return (dist.where(F.col("repo_id") != start.cast("bigint"))
                     .select(F.col("repo_id").alias("target_repo_id"),
                             F.col("d").alias("total_cost")))
-        dist = state.keep(
+        dist = cut_lineage(
             dist.join(better.withColumnRenamed("d", "nd"), "repo_id", "full")
             .select("repo_id", F.least("d", "nd").alias("d")))
         frontier = better
@@ -164,7 +165,7 @@ def _symmetric(edges: DataFrame, weighted: bool) -> DataFrame:
             .groupBy("i", "j").agg(F.sum("w").alias("w")))
 
 
-def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_iter: int = 10,
+def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int | None = None, max_iter: int | None = None,
             tol: float = 1e-4, weighted: bool = False, seed: int = 7,
             movers: int = 2) -> DataFrame:
     """Louvain community detection (Blondel et al., 2008) as DataFrame rounds.
@@ -174,7 +175,8 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_ite
     half of the nodes may move in a round, which prevents the oscillation
     of simultaneous moves, and a round is kept only if modularity rises.
     A level stops when a round raises modularity by less than ``tol``
-    (0.0001, the customary default). When a level stops improving, communities are collapsed into nodes
+    (0.0001, the customary default); with ``max_iter`` or ``max_levels``,
+    reaching that limit first raises :class:`NotConverged`. When a level stops improving, communities are collapsed into nodes
     (edge weights summed, internal weight kept as a self-loop) and the
     next level starts. Returns ``(repo_id, community)`` for every vertex,
     each community labelled by its smallest ``repo_id``; isolated vertices
@@ -188,7 +190,9 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_ite
     if two_m == 0:
         return mapping.select("repo_id", F.col("repo_id").alias("community"))
 
-    for level in range(max_levels):
+    for level in count():
+        if level == max_levels:
+            raise NotConverged(f"communities still merge after {max_levels} levels")
         k = adj.groupBy("i").agg(F.sum("w").alias("k"))
         comm = cut_lineage(k.select(F.col("i").alias("node"), "k",
                                     F.col("i").alias("comm")).repartition(n, "node"))
@@ -197,7 +201,9 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_ite
         options = state.keep(_options(adj, comm, two_m))
         q_old = _modularity_of(options, comm, self_w, two_m)
         moved_any = False
-        for it in range(max_iter):
+        for it in count():
+            if it == max_iter:
+                raise NotConverged(f"nodes still move after {max_iter} rounds")
             proposal = state.keep(_moves(options, comm, seed + 31 * level + it, movers))
             proposed_options = state.keep(_options(adj, proposal, two_m))
             q_new = _modularity_of(proposed_options, proposal, self_w, two_m)

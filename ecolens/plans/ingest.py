@@ -170,9 +170,7 @@ def actor_dimension_upsert(spark: SparkSession, root: str, load_time: str = LOAD
     table = table or work_dir(spark, "actors")
     W.rewrite_table(spark, w.actors, table)
     new = K.extract_actors(K.clean_events(w.archive_lines))
-    for _ in range(2):  # the second pass must change nothing
-        W.rewrite_table(spark, W.upsert_actors(spark.read.parquet(table), new, load_time), table)
-    return spark.read.parquet(table)
+    return W.rewrite_table(spark, W.upsert_actors(spark.read.parquet(table), new, load_time), table)
 
 
 def repo_dimension_upsert(spark: SparkSession, root: str, load_time: str = LOAD_TIME,
@@ -182,9 +180,7 @@ def repo_dimension_upsert(spark: SparkSession, root: str, load_time: str = LOAD_
     table = table or work_dir(spark, "repos")
     W.rewrite_table(spark, w.repos, table)
     new = K.extract_repos(K.clean_events(w.archive_lines))
-    for _ in range(2):
-        W.rewrite_table(spark, W.upsert_repos(spark.read.parquet(table), new, load_time), table)
-    return spark.read.parquet(table)
+    return W.rewrite_table(spark, W.upsert_repos(spark.read.parquet(table), new, load_time), table)
 
 
 def event_fact_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -193,7 +189,6 @@ def event_fact_merge(spark: SparkSession, root: str, table: str | None = None) -
     table = table or work_dir(spark, "events")
     W.write_events(w.repo_events.dropDuplicates(["id"]), table)
     new = K.first_copy_per_id(K.event_fact(w.archive_lines))
-    W.merge_events(spark, table, new)
     return W.merge_events(spark, table, new)
 
 

@@ -1,8 +1,8 @@
 """File sinks and readers: cleaned JSON lines, per-hour CSV extracts, CSV exports.
 
 CSV options are chosen for exact round trips: whitespace is never trimmed,
-quotes are escaped by doubling, records may span lines, and null is written
-as ``\\N`` so that it stays distinct from the empty string.
+quotes are escaped by doubling, records may span lines, and null is an empty
+field, which stays distinct from the quoted empty string.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ecolens import schemas
 from ecolens.operators.cleaning import source_hour
 
-NULL_TEXT = "\\N"
+NULL_FIELD = "\x01null\x01"  # what the reader puts for an unquoted empty field; no text
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_TEXT,
+CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
              "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "timestampFormat": TIMESTAMP_FORMAT}
-CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_TEXT,
+CSV_READ = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_FIELD,
             "emptyValue": "", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "timestampFormat": TIMESTAMP_FORMAT,
             "mode": "FAILFAST"}
@@ -36,14 +36,15 @@ def hour_partitions(df: DataFrame, path_col: str = "file_path") -> DataFrame:
 def cleaned_json_sink(cleaned_lines: DataFrame, path: str) -> None:
     """Write cleaned events as JSON lines, one folder per source hour.
 
-    ``cleaned_lines`` has ``file_path`` and ``event`` (a struct); null
-    fields are omitted, so an empty gravatar id never appears. An hour with
-    no kept event gets no folder.
+    ``cleaned_lines`` has ``file_path`` and ``event`` (a struct). Null fields are
+    omitted, so an empty gravatar id never appears, but ``repo_name`` is always
+    there. An hour with no kept event gets no folder.
     """
-    (hour_partitions(cleaned_lines).select("year", "month", "day", "hour", "event")
-     .select("year", "month", "day", "hour", "event.*")
-     .write.mode("overwrite").option("ignoreNullFields", "true")
-     .partitionBy("year", "month", "day", "hour").json(path))
+    line = F.to_json("event", {"ignoreNullFields": "true"})
+    named = F.when(F.col("event.repo_name").isNotNull(), line).otherwise(
+        F.concat(F.lit('{"repo_name":null,'), F.substring(line, F.lit(2), F.length(line))))
+    (hour_partitions(cleaned_lines).select("year", "month", "day", "hour", named.alias("value"))
+     .write.mode("overwrite").partitionBy("year", "month", "day", "hour").text(path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
