@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecolens.llm.text import jaccard, shingles, small_batches, utf8, with_block_pairs
+from ecolens.llm.text import jaccard, likely_members, shingles, small_batches, utf8, with_block_pairs
 from ecolens.operators.graph_algorithms import connected_components
 from ecolens.session import materialize
 
@@ -178,7 +178,7 @@ def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str
     reps = members.groupBy("part", "digest").agg(F.min("doc").alias("rep"), F.count("*").alias("copies"))
     dealt = with_block_pairs(reps.select("part", "rep", "copies"), "part", "rep", block)
     verified = materialize(
-        dealt.join(texts, F.col("rep") == F.col("doc"))
+        dealt.join(likely_members(texts, "doc", reps, "rep"), F.col("rep") == F.col("doc"))
         .select("part", "block_a", "block_b", "block", "rep", "copies", "text")
         .groupBy("part", "block_a", "block_b")
         .applyInPandas(_verify(ngram, threshold, least_matches(threshold, tolerance)),

@@ -91,6 +91,25 @@ def jaccard(sets: list[np.ndarray], columns: int = 16384) -> np.ndarray:
     return both / np.maximum(sizes[:, None] + sizes[None, :] - both, 1)
 
 
+def likely_members(rows: DataFrame, key: str, members: DataFrame, member: str) -> DataFrame:
+    """The rows whose ``key`` is among ``members``, and a few others.
+
+    It spares a later join the shuffle of rows without a partner. The members are
+    hashed into a bitmap of 2048 parts of 4 KB, so at most 8 MB are broadcast however
+    many there are.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(2048 * 32768))
+
+    parts = (members.select(place(member).alias("place"))
+             .groupBy((F.col("place") / 32768).cast("int").alias("bitmap_part"))
+             .agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bitmap")))
+    bit = place(key) % 32768
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(parts), (place(key) / 32768).cast("int") == F.col("bitmap_part"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def with_block_pairs(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
     """Deal the rows of each ``key`` so that every two of them meet in one task.
 

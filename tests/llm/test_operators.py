@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ecolens.llm import (exact_dedup, line_dedup, mixing, near_duplicates, piece_codec, quality_classifier,
                          quality_rules, repeated_passages, token_counts, token_files)
+from ecolens.llm.text import likely_members
 from ecolens.session import work_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -37,6 +38,14 @@ def test_rows_that_repeat_an_id_count_as_one_document(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (1, 1, 0), (2, 2, 0)]
 
 
+def test_likely_members_keeps_every_member_and_little_else(spark):
+    rows, members = spark.range(-50_000, 50_000), spark.range(-50_000, 50_000, 7).toDF("member")
+    kept = {r.id for r in likely_members(rows, "id", members, "member").collect()}
+    wanted = {r.member for r in members.collect()}
+    assert wanted <= kept and len(kept) < 1.01 * len(wanted)
+    assert likely_members(rows, "id", members.where("false"), "member").count() == 0
+
+
 def test_posterior_test_drops_unlikely_pairs_only():
     needed = near_duplicates.least_matches(0.8, 1e-6)
     assert needed == sorted(needed) and needed[-1] < 0.8 * near_duplicates.COMPARED
