@@ -128,14 +128,15 @@ def mark_array(marks: str = "upstream_marks") -> Column:
 
 
 def is_root_value(value: Column) -> Column:
-    """A mark value is a root when it is an object whose ``branch`` is an empty array."""
-    branch = F.from_json(value, "struct<branch: array<string>>")["branch"]
+    """A mark value (a variant) is a root when it is an object whose ``branch`` is an empty array."""
+    branch = F.try_variant_get(value, "$.branch", "array<variant>")
     return F.coalesce(F.size(branch) == 0, F.lit(False))
 
 
 def root_names(marks: str = "upstream_marks") -> Column:
     """Distinct, sorted root ecosystem names of object marks, without 'ALL'."""
-    m = F.map_filter(mark_map(marks), lambda k, v: (k != "ALL") & is_root_value(v))
+    values = F.when(is_one_json_value(marks), F.from_json(F.col(marks), "map<string,variant>"))
+    m = F.map_filter(values, lambda k, v: (k != "ALL") & is_root_value(v))
     return F.array_sort(F.array_distinct(F.map_keys(m)))
 
 

@@ -173,3 +173,53 @@ def cleaned_records(lines: DataFrame) -> DataFrame:
         e["actor"]["login"].alias("actor_login"), e["repo"]["name"].alias("repo_name"))
     return (parse_lines(lines).where(keep_rule())
             .select("file_path", "line_no", _bigint(e["id"]).alias("id"), event.alias("event")))
+
+
+_FIELDS = "map<string,variant>"
+
+
+def _json_kind(value: Column) -> Column:
+    """The JSON kind of a variant: array, boolean, null, number, object or string."""
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+    return (F.when(kind == "void", "null")
+            .when(kind.isin("array", "boolean", "object", "string"), kind).otherwise("number"))
+
+
+def whole_events(lines: DataFrame) -> DataFrame:
+    """Kept lines as ``(file_path, event)``, where ``event`` is JSON text with every key of the line.
+
+    ``actor_login`` and ``repo_name`` are added at the top, and an empty or null
+    ``gravatar_id`` of the actor is removed.
+    """
+    e = F.col("fields")
+    idle = lambda k, v: (k == "gravatar_id") & (
+        F.is_variant_null(v) | F.coalesce(F.try_variant_get(v, "$", "string") == "", F.lit(False)))
+    actor = F.map_filter(e["actor"].cast(_FIELDS), lambda k, v: ~idle(k, v))
+    added = F.create_map(F.lit("actor_login"), F.variant_get(e["actor"], "$.login", "variant"),
+                         F.lit("repo_name"), F.variant_get(e["repo"], "$.name", "variant"),
+                         F.lit("actor"), F.to_variant_object(actor))
+    others = F.map_filter(e, lambda k, v: ~k.isin("actor_login", "repo_name", "actor"))
+    return (parse_lines(lines).where(keep_rule())
+            .select("file_path", F.from_json("line", _FIELDS).alias("fields"))
+            .select("file_path", F.to_json(F.map_concat(added, others)).alias("event")))
+
+
+def event_fields(events: DataFrame, event: str = "event") -> DataFrame:
+    """Which fields JSON events hold, by event type, at their top and one level below.
+
+    One row per ``(event_type, parent, field)`` with the number of events, of null
+    values, and the JSON kinds of the values.
+    """
+    entry = lambda parent, e: F.struct(parent.alias("parent"), e["key"].alias("field"),
+                                       _json_kind(e["value"]).alias("kind"))
+    top = F.map_entries("fields")
+    inner = F.flatten(F.transform(
+        F.filter(top, lambda e: _json_kind(e["value"]) == "object"),
+        lambda e: F.transform(F.map_entries(e["value"].cast(_FIELDS)), lambda x: entry(e["key"], x))))
+    kind = F.col("fields")["type"]
+    return (events.select(F.from_json(event, _FIELDS).alias("fields"))
+            .select(F.when(_json_kind(kind) == "string", F.variant_get(kind, "$", "string")).alias("event_type"),
+                    F.inline(F.concat(F.transform(top, lambda e: entry(F.lit(""), e)), inner)))
+            .groupBy("event_type", "parent", "field")
+            .agg(F.count("*").alias("events"), F.count_if(F.col("kind") == "null").alias("nulls"),
+                 F.array_sort(F.collect_set("kind")).alias("kinds")))

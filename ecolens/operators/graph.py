@@ -248,3 +248,23 @@ def co_developed_edges(edges: DataFrame, threshold: int = 10,
     return (repo_pairs(present, "one", block_size)
             .groupBy("src", "dst").agg(F.count("*").alias("weight"))
             .where(F.col("weight") > threshold))
+
+
+def related_repos(stars: DataFrame, n: int = 10, block_size: int = 1000) -> DataFrame:
+    """For every repo the ``n`` others whose stargazers overlap most with its own.
+
+    ``stars`` has distinct ``(actor_id, repo_id)`` rows. Similarity is the number of
+    stargazers of both repos over those of at least one; ties go to the smaller id.
+    """
+    sizes = stars.groupBy("repo_id").agg(F.count("*").alias("size"))
+    shared = (repo_pairs(stars.withColumn("one", F.lit(1)), "one", block_size)
+              .groupBy("src", "dst").agg(F.count("*").alias("shared")))
+    pairs = (shared.join(sizes.select(F.col("repo_id").alias("src"), F.col("size").alias("src_size")), "src")
+             .join(sizes.select(F.col("repo_id").alias("dst"), F.col("size").alias("dst_size")), "dst")
+             .withColumn("similarity", F.col("shared") / (F.col("src_size") + F.col("dst_size") - F.col("shared"))))
+    ends = F.array(F.struct(F.col("src").alias("repo_id"), F.col("dst").alias("related_repo_id")),
+                   F.struct(F.col("dst").alias("repo_id"), F.col("src").alias("related_repo_id")))
+    best = Window.partitionBy("repo_id").orderBy(F.desc("similarity"), "related_repo_id")
+    return (pairs.select(F.inline(ends), "shared", "similarity")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+            .select("repo_id", "position", "related_repo_id", "shared", "similarity"))

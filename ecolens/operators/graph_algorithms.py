@@ -141,6 +141,34 @@ def shortest_paths(edges: DataFrame, source, max_rounds: int = 1000,
     raise NotConverged(f"shortest paths did not converge in {max_rounds} rounds")
 
 
+def cheapest_routes(edges: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``(source, target, total_cost, route)`` from every ``repo_id`` of ``sources``.
+
+    Edges ``(src, dst, cost)`` are followed both ways, and their costs must be
+    positive. ``route`` lists the ids passed, both ends included. Like
+    :func:`shortest_paths`, each round extends the improved routes by one edge;
+    raises :class:`NotConverged` at ``max_rounds``.
+    """
+    links = materialize(both_ways(edges.select("src", "dst", F.col("cost").cast("double"))), "links")
+    best = cut_lineage(sources.select(F.col("repo_id").alias("source"), F.col("repo_id").alias("target")).distinct()
+                       .select("source", "target", F.lit(0.0).alias("total_cost"), F.array("source").alias("route")))
+    frontier = best
+    for _ in range(max_rounds):
+        offers = (frontier.join(links, F.col("target") == F.col("src"))
+                  .groupBy("source", "dst")
+                  .agg(F.min(F.struct((F.col("total_cost") + F.col("cost")).alias("total_cost"),
+                                      F.concat("route", F.array("dst")).alias("route"))).alias("offer"))
+                  .select("source", F.col("dst").alias("target"), "offer"))
+        known = best.select("source", "target", F.col("total_cost").alias("known_cost"))
+        frontier = cut_lineage(offers.join(known, ["source", "target"], "left")
+                               .where(F.col("known_cost").isNull() | (F.col("offer.total_cost") < F.col("known_cost")))
+                               .select("source", "target", "offer.total_cost", "offer.route"))
+        if frontier.isEmpty():
+            return best
+        best = cut_lineage(best.join(frontier, ["source", "target"], "left_anti").unionByName(frontier))
+    raise NotConverged(f"routes did not converge in {max_rounds} rounds")
+
+
 def modularity(adjacency: DataFrame, labels: DataFrame) -> DataFrame:
     """One row ``modularity`` of a labelling over a symmetric ``(i, j, w)`` adjacency.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ecolens.functions.columns import DEFAULT_AS_OF
+from ecolens.operators import bots as B
 from ecolens.operators import ecosystems as E
 from ecolens.operators import explore as X
 from ecolens.operators import membership as M
@@ -62,6 +63,18 @@ def approx_ecosystem_distinct_actors(spark: SparkSession, root: str,
     return E.approx_ecosystem_distinct_actors(w.repo_events, eco_repos, names, as_of)
 
 
+def ecosystem_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many developers of each ecosystem and month of arrival came back in later months."""
+    w, _, eco_repos = _membership(spark, root)
+    return E.ecosystem_retention(w.repo_events, eco_repos)
+
+
+def bot_list_review(spark: SparkSession, root: str) -> DataFrame:
+    """Listed bots never seen in the events, and accounts that look like bots but are not listed."""
+    w = Warehouse(spark, root)
+    return B.bot_list_review(w.repo_events, w.bot_list)
+
+
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events per type, most frequent first."""
     return X.event_type_counts(Warehouse(spark, root).repo_events)

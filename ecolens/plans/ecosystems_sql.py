@@ -104,3 +104,32 @@ UNION ALL SELECT 'ecosystems', 'duplicate_key', 'id',
   (SELECT count(*) FROM (SELECT id FROM ecosystems WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
 UNION ALL SELECT 'ecosystems', 'null_key', 'id', (SELECT count(*) FROM ecosystems WHERE id IS NULL)
 """
+
+ECOSYSTEM_RETENTION = _MEMBERS + """,
+seen AS (
+  SELECT DISTINCT m.ecosystem_name, e.actor_id, CAST(date_trunc('month', e.created_at) AS DATE) AS month
+  FROM repo_events e JOIN members m ON m.repo_id = e.repo_id
+  WHERE e.actor_id IS NOT NULL AND e.created_at IS NOT NULL
+),
+arrived AS (SELECT ecosystem_name, actor_id, min(month) AS cohort_month FROM seen GROUP BY ALL),
+sizes AS (SELECT ecosystem_name, cohort_month, count(*) AS cohort_size FROM arrived GROUP BY ALL)
+SELECT ecosystem_name, cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since,
+  cohort_size, count(*) AS active_actors, count(*) / cohort_size AS retention
+FROM seen JOIN arrived USING (ecosystem_name, actor_id) JOIN sizes USING (ecosystem_name, cohort_month)
+GROUP BY ecosystem_name, cohort_month, month, cohort_size
+"""
+
+BOT_LIST_REVIEW = """
+WITH signs AS (
+  SELECT actor_id, count(DISTINCT id) AS events,
+    coalesce(bool_or(contains(actor_login, '[bot]')), false) AS marked,
+    coalesce(bool_or(event_type = 'PullRequestEvent' AND CASE WHEN json_valid(payload) THEN
+      payload ->> '$.action' = 'opened' AND payload ->> '$.pull_request.user.type' = 'Bot' END), false) AS typed
+  FROM repo_events WHERE actor_id IS NOT NULL GROUP BY actor_id
+),
+listed AS (SELECT DISTINCT actor_id, true AS listed FROM bot_list WHERE actor_id IS NOT NULL)
+SELECT actor_id, coalesce(listed, false) AS listed, coalesce(marked, false) AS marked,
+  coalesce(typed, false) AS typed, coalesce(events, 0) AS events
+FROM signs FULL JOIN listed USING (actor_id)
+WHERE listed OR marked OR typed
+"""

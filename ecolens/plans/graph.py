@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ecolens.functions.columns import DEFAULT_AS_OF
+from ecolens.functions.columns import DEFAULT_AS_OF, STAR
 from ecolens.operators import graph as G
 from ecolens.operators import graph_algorithms as A
+from ecolens.operators.metrics import exclude_bots
 from ecolens.session import cut_lineage, materialize, work_dir
 from ecolens.sources import sinks as S
 from ecolens.sources.tables import Warehouse
@@ -174,6 +175,74 @@ def shortest_path_cost(spark: SparkSession, root: str, source: int | None = None
     return A.shortest_paths(edges, source, max_rounds)
 
 
+def repo_route(spark: SparkSession, root: str, source_name: str | None = None,
+               target_name: str | None = None, threshold: int = 10, max_rounds: int = 1000) -> DataFrame:
+    """The cheapest route between repos named ``source_name`` and ``target_name``.
+
+    Costs are ``1 / weight`` over co-developed edges, usable both ways. Names can
+    repeat: each connected pair of such repos gets a row. Without names the two
+    least connected named repos are taken (ties: smaller id first, then greater id).
+    """
+    g = _graph(spark, root)
+    edges = _co_developed_costs(g, threshold)
+    if source_name is None or target_name is None:
+        degrees = (edges.select(F.explode(F.array("src", "dst")).alias("repo_id")).groupBy("repo_id").count()
+                   .join(g.repos.where(F.col("repo_name").isNotNull()), "repo_id"))
+        first = degrees.orderBy("count", "repo_id").first()
+        last = first and (degrees.where(F.col("repo_id") != first["repo_id"])
+                          .orderBy("count", F.desc("repo_id")).first())
+        source_name = source_name if source_name is not None or not first else first["repo_name"]
+        target_name = target_name if target_name is not None or not last else last["repo_name"]
+    named = lambda name: g.repos.where(F.col("repo_name") == F.lit(name)).select("repo_id")
+    return (A.cheapest_routes(edges, named(source_name), max_rounds)
+            .join(named(target_name), F.col("target") == F.col("repo_id"), "left_semi")
+            .select(F.col("source").alias("source_repo_id"), F.col("target").alias("target_repo_id"),
+                    "total_cost", "route"))
+
+
+def related_repos(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """For every repo the ten repos whose stargazers, bots aside, overlap most with its own."""
+    w = Warehouse(spark, root)
+    stars = (exclude_bots(w.repo_events, w.bot_list)
+             .where((F.col("event_type") == STAR) & F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
+             .select("actor_id", "repo_id").distinct())
+    return G.related_repos(stars, n)
+
+
+def store_communities(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Detect the communities of repos that share team members, and write a label per repo to ``out``.
+
+    Returns the links between repos, which :func:`stored_community_report` can read.
+    """
+    present = (Warehouse(spark, root).team_events.where(F.col("repo_id").isNotNull())
+               .select("actor_id", "repo_id").distinct())
+    shared = present.where(F.col("actor_id").isNotNull()).withColumn("one", F.lit(1))
+    links = materialize(G.repo_pairs(shared, "one").select("src", "dst").distinct(), "team-links")
+    A.louvain(present.select("repo_id"), links, tol=1e-9).write.mode("overwrite").parquet(out)
+    return links
+
+
+def stored_community_report(labels: DataFrame, links: DataFrame, n: int = 20) -> DataFrame:
+    """The largest communities of stored labels, with the overall count and modularity."""
+    sizes = (labels.groupBy("community").agg(F.count("*").alias("repo_count"))
+             .orderBy(F.desc("repo_count"), F.asc("community")).limit(n))
+    return sizes.join(_summary(links, labels), how="inner")
+
+
+def community_label_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Communities of repos that share team members, detected once and stored.
+
+    Writes ``labels`` and a ``report`` on them under ``out``; returns each repo's
+    stored label with the size of its community.
+    """
+    out = out or work_dir(spark, "community-labels")
+    links = store_communities(spark, root, f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    stored_community_report(labels, links).write.mode("overwrite").parquet(f"{out}/report")
+    sizes = labels.groupBy("community").agg(F.count("*").alias("repo_count"))
+    return labels.join(sizes, "community").select("repo_id", "community", "repo_count")
+
+
 def repo_graph_components(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
     """Connected groups of co-developed repos, labelled by their smallest id."""
     return A.connected_components(_co_developed_costs(_graph(spark, root), threshold))

@@ -145,3 +145,23 @@ reach(a, b) AS (
 )
 SELECT a AS repo_id, min(b) AS component FROM reach GROUP BY a
 """
+
+RELATED_REPOS = """
+WITH stars AS (
+  SELECT DISTINCT repo_id, actor_id FROM repo_events
+  WHERE event_type = 'WatchEvent' AND repo_id IS NOT NULL AND actor_id IS NOT NULL
+    AND actor_id NOT IN (SELECT actor_id FROM bot_list WHERE actor_id IS NOT NULL)
+),
+sizes AS (SELECT repo_id, count(*) AS size FROM stars GROUP BY repo_id),
+pairs AS (
+  SELECT a.repo_id, b.repo_id AS related_repo_id, count(*) AS shared
+  FROM stars a JOIN stars b ON a.actor_id = b.actor_id AND a.repo_id <> b.repo_id GROUP BY ALL
+),
+scored AS (
+  SELECT p.*, shared / (s.size + t.size - shared) AS similarity
+  FROM pairs p JOIN sizes s ON s.repo_id = p.repo_id JOIN sizes t ON t.repo_id = p.related_repo_id
+)
+SELECT repo_id, CAST(row_number() OVER (PARTITION BY repo_id ORDER BY similarity DESC, related_repo_id) AS INT) AS position,
+  related_repo_id, shared, similarity
+FROM scored QUALIFY position <= 10
+"""

@@ -37,6 +37,34 @@ def archive_scan(spark: SparkSession, root: str, start: str = "2025-01-01",
     return A.archive_scan(_lines(spark, root), start, end)
 
 
+def archive_text_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The lines of all sound compressed archive files.
+
+    Writes the opened files under ``out``: ``broken=false`` holds the lines, and
+    ``broken=true`` the path and error of each file that could not be read.
+    """
+    out = out or work_dir(spark, "archive-text")
+    opened = A.open_archive_files(Warehouse(spark, root).archive_blobs)
+    (opened.withColumn("broken", F.col("error").isNotNull())
+     .write.mode("overwrite").partitionBy("broken").parquet(out))
+    stored = spark.read.schema("file_path string, line_no bigint, line string, error string, broken boolean")
+    return stored.parquet(out).where(~F.col("broken")).select("file_path", "line_no", "line")
+
+
+def compressed_archive_cleaning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the compressed archive into JSON lines that keep every field; report the fields written.
+
+    Events go to ``out/events`` with one folder per source hour, the opened archive
+    and its broken files to ``out/text``.
+    """
+    out = out or work_dir(spark, "cleaned-archive")
+    events = K.whole_events(archive_text_scan(spark, root, f"{out}/text"))
+    (S.hour_partitions(events).select("year", "month", "day", "hour", F.col("event").alias("value"))
+     .write.mode("overwrite").partitionBy("year", "month", "day", "hour").text(f"{out}/events"))
+    written = spark.read.schema("value string").option("lineSep", "\n").text(f"{out}/events")
+    return K.event_fields(written, "value")
+
+
 def archive_missing_hours(spark: SparkSession, root: str, start: str = "2025-01-01",
                           end: str = "2025-01-02", base_url: str = "") -> DataFrame:
     """Hours of a date range that the archive does not hold."""
@@ -146,12 +174,18 @@ def load_event_csv(spark: SparkSession, csv_root: str, target: str, mode: str =
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .option("pathGlobFilter", "*.csv").load(csv_root).select("path"))
         return files.orderBy("path")
-    raw = S.read_csv(spark, csv_root, recursive=True)
-    cols = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schemas.REPO_EVENTS.fields]
-    if "created_at" in raw.columns:
-        cols[-1] = F.to_timestamp("created_at", S.TIMESTAMP_FORMAT).alias("created_at")
-    raw.select(*cols).write.mode(mode).parquet(target)
+    loaded = None
+    for paths in S.files_by_header(spark, csv_root):
+        raw = S.read_csv(spark, paths)
+        cols = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schemas.REPO_EVENTS.fields]
+        if "created_at" in raw.columns:
+            cols[-1] = F.to_timestamp("created_at", S.TIMESTAMP_FORMAT).alias("created_at")
+        part = raw.select(*cols)
+        loaded = part if loaded is None else loaded.unionByName(part)
+    if loaded is None:
+        loaded = spark.createDataFrame([], schemas.REPO_EVENTS)
+    loaded.write.mode(mode).parquet(target)
     return spark.read.parquet(target)
 
 

@@ -3,7 +3,7 @@
 Nothing is inferred: each reader passes one of these.
 """
 
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType,
+from pyspark.sql.types import (BinaryType, BooleanType, DecimalType, IntegerType, LongType,
                                MapType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -41,6 +41,11 @@ ARCHIVE_LINES = _struct(("file_path", StringType()), ("line_no", LongType()),
 ARCHIVE_FILES = _struct(("file_path", StringType()), ("size_bytes", LongType()),
                         ("modified_at", TimestampType()))
 
+ARCHIVE_BLOBS = _struct(("file_path", StringType()), ("content", BinaryType()))
+
+TEAM_EVENTS = _struct(("id", LongType()), ("actor_id", LongType()), ("repo_id", LongType()),
+                      ("event_type", StringType()), ("created_at", TimestampType()))
+
 TABLES = {
     "repo_events": REPO_EVENTS,
     "actors": ACTORS,
@@ -49,6 +54,8 @@ TABLES = {
     "bot_list": BOT_LIST,
     "archive_lines": ARCHIVE_LINES,
     "archive_files": ARCHIVE_FILES,
+    "archive_blobs": ARCHIVE_BLOBS,
+    "team_events": TEAM_EVENTS,
 }
 
 # The envelope of one raw archive event. Ids are read as text and cast, since

@@ -8,11 +8,16 @@ files can be brought to that shape with :func:`read_archive_text`.
 from __future__ import annotations
 
 import datetime as _dt
+import gzip
+import io
+import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecolens.operators.cleaning import source_hour
+from ecolens.session import ship_package
 
 
 def _day(value: str | _dt.date) -> _dt.date:
@@ -57,6 +62,52 @@ def archive_missing_hours(spark: SparkSession, files: DataFrame, start: str, end
                     F.concat(F.lit(base_url), F.element_at(F.split("rel_path", "/"), -1)).alias("url")))
 
 
+def _open_files(max_chars: int = 1 << 21):
+    """A task function that turns gzip files into lines, or one row with the error of a broken file."""
+    def lines_of(content: bytes):
+        if not content:
+            raise EOFError("the file is empty")
+        with gzip.open(io.BytesIO(content)) as whole:       # reads to the end, so that checksums are tested
+            while whole.read(1 << 20):
+                pass
+        with gzip.open(io.BytesIO(content)) as text:
+            for number, line in enumerate(text, 1):
+                yield number, line.removesuffix(b"\n").decode("utf-8", "replace")
+
+    def run(batches):
+        columns = ["file_path", "line_no", "line", "error"]
+        for pdf in batches:
+            for path, content in zip(pdf["file_path"], pdf["content"]):
+                rows, chars = [], 0
+                try:
+                    for number, line in lines_of(content):
+                        rows.append((path, number, line, None))
+                        chars += len(line) + 50
+                        if chars > max_chars:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, chars = [], 0
+                except (OSError, EOFError, zlib.error) as error:
+                    rows = [(path, 0, None, str(error) or type(error).__name__)]
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
+    return run
+
+
+def open_archive_files(files: DataFrame) -> DataFrame:
+    """``(file_path, line_no, line, error)`` of gzip files held as ``(file_path, content)`` rows.
+
+    A sound file gives one row per line, split at line feeds only. A file that is
+    empty, not gzip, cut short or fails a checksum gives a single row with its
+    ``error`` and no line. Spark has no expression that unpacks gzip, so tasks do it
+    in Python; a file is tested whole before its first line leaves the task, and
+    lines are passed on a few megabytes at a time.
+    """
+    ship_package(files.sparkSession)
+    files.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    return (files.select("file_path", "content")
+            .mapInPandas(_open_files(), "file_path string, line_no bigint, line string, error string"))
+
+
 def read_archive_text(spark: SparkSession, root: str, pattern: str = "*/*/*/*.json.gz") -> DataFrame:
     """Raw archive files (gzip or plain JSON lines) as ``(file_path, line_no, line)``.
 

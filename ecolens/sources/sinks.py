@@ -54,6 +54,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()
     w.csv(path)
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under ``path``, one list of paths for each distinct header line."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path)
+             .select("value", F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("at"))
+             .where(F.col("start") == 0))
+    headers = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    return [r.paths for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+            .orderBy("header").collect()]
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              recursive: bool = False) -> DataFrame:
     r = spark.read.options(**CSV_READ)

@@ -17,6 +17,8 @@ CASES = [
     ("ecosystem_developer_counts", S.ECOSYSTEM_DEVELOPER_COUNTS, False),
     ("ecosystem_weighted_rank", S.ECOSYSTEM_WEIGHTED_RANK, True),
     ("ecosystem_top_actors", S.ECOSYSTEM_TOP_ACTORS, True),
+    ("ecosystem_retention", S.ECOSYSTEM_RETENTION, False),
+    ("bot_list_review", S.BOT_LIST_REVIEW, False),
     ("event_type_counts", S.EVENT_TYPE_COUNTS, False),
     ("latest_events", S.LATEST_EVENTS, True),
     ("repo_latest_events", S.REPO_LATEST_EVENTS, True),
@@ -75,3 +77,10 @@ def test_latest_events_with_many_copies(spark):
                                       "event_type string, created_at string")
           .withColumn("created_at", F.col("created_at").cast("timestamp")))
     assert [r.id for r in latest_events(df, 5).collect()] == [99, 1, 11, 10, 9]
+
+
+def test_only_objects_with_an_empty_branch_are_roots(spark):
+    marks = '{"A":{"branch":[]},"B":"{\\"branch\\":[]}","C":{"branch":["x"]},"D":null,"ALL":{"branch":[]}}'
+    from ecolens.functions.columns import root_names
+    df = spark.createDataFrame([(marks,), (marks + " x",), (None,)], "upstream_marks string")
+    assert [r[0] for r in df.select(root_names()).collect()] == [["A"], None, None]

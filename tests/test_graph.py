@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 import pytest
 from helpers import data_root, duck, same_rows
@@ -30,6 +31,7 @@ CASES = [
     ("co_interaction_edges", S.CO_INTERACTION_EDGES, False),
     ("co_developed_edges", S.CO_DEVELOPED_EDGES, False),
     ("repo_graph_components", S.REPO_GRAPH_COMPONENTS, False),
+    ("related_repos", S.RELATED_REPOS, False),
 ]
 
 
@@ -135,3 +137,79 @@ def test_undirected_options(spark):
     pr = {r.repo_id: r.score for r in
           A.pagerank(verts, edges.select("src", "dst").limit(1), directed=False).collect()}
     assert math.isclose(pr[1], pr[2])
+
+
+def test_cheapest_routes_go_both_ways_and_list_the_repos_passed(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (1, 3, 5.0), (4, 3, 0.5), (8, 9, 1.0)],
+                                  "src long, dst long, cost double")
+    sources = spark.createDataFrame([(1,), (4,)], "repo_id long")
+    found = {(r.source, r.target): (r.total_cost, r.route) for r in A.cheapest_routes(edges, sources).collect()}
+    assert found[1, 4] == (2.5, [1, 2, 3, 4]) and found[4, 1] == (2.5, [4, 3, 2, 1])
+    assert found[1, 1] == (0.0, [1]) and (1, 9) not in found and len(found) == 8
+    with pytest.raises(A.NotConverged):
+        A.cheapest_routes(edges, sources, max_rounds=2)
+
+
+def test_default_route_has_the_cost_of_its_edges(spark, sf001):
+    route = P.repo_route(spark, sf001).first()
+    weights = {frozenset(e[:2]): e[2] for e in duck(sf001).sql(S.CO_DEVELOPED_EDGES).fetchall()}
+    cost = sum(1 / weights[frozenset(pair)] for pair in zip(route.route, route.route[1:]))
+    assert (route.route[0], route.route[-1]) == (route.source_repo_id, route.target_repo_id)
+    assert math.isclose(cost, route.total_cost)
+
+
+def _modularity(links, label):
+    inside, degree = Counter(), Counter()
+    for a, b in links:
+        inside[label[a]] += label[a] == label[b]
+        degree[label[a]] += 1
+        degree[label[b]] += 1
+    return sum(inside[c] / len(links) - (degree[c] / 2 / len(links)) ** 2 for c in degree)
+
+
+def _one_node_at_a_time(nodes, links):
+    """Louvain communities found by moving single nodes, then merging, until nothing gains."""
+    weight, two_m, label = defaultdict(Counter), 2 * len(links), {n: n for n in nodes}
+    for a, b in links:
+        weight[a][b] += 1
+        weight[b][a] += 1
+    while True:
+        degree = {n: sum(weight[n].values()) for n in weight}
+        community, total, moved = {n: n for n in weight}, Counter(degree), True
+        merged = False
+        while moved:
+            moved = False
+            for n in sorted(weight):
+                near = Counter()
+                for other, w in weight[n].items():
+                    if other != n:
+                        near[community[other]] += w
+                total[community[n]] -= degree[n]
+                gain = lambda c: near[c] - degree[n] * total[c] / two_m
+                best = max(sorted(near), key=gain, default=community[n])
+                if gain(best) > gain(community[n]) + 1e-9:
+                    community[n], moved, merged = best, True, True
+                total[community[n]] += degree[n]
+        label = {n: community.get(c, c) for n, c in label.items()}
+        if not merged:
+            return label
+        joined = defaultdict(Counter)
+        for a in weight:
+            for b, w in weight[a].items():
+                joined[community[a]][community[b]] += w
+        weight = joined
+
+
+def test_stored_communities_are_as_good_as_moving_one_node_at_a_time(spark, sf001, tmp_path):
+    rows = P.community_label_store(spark, sf001, str(tmp_path)).collect()
+    label = {r.repo_id: r.community for r in rows}
+    events = f"read_parquet('{sf001}/team_events.parquet')"
+    links = duck(sf001).sql(f"SELECT DISTINCT a.repo_id, b.repo_id FROM {events} a JOIN {events} b "
+                            "ON a.actor_id = b.actor_id AND a.repo_id < b.repo_id").fetchall()
+    nodes = {n for n, in duck(sf001).sql(f"SELECT DISTINCT repo_id FROM {events} WHERE repo_id IS NOT NULL").fetchall()}
+    quality = _modularity(links, label)
+    assert set(label) == nodes and len(rows) == len(nodes)
+    assert all(r.repo_count == Counter(label.values())[r.community] for r in rows)
+    assert quality >= 0.95 * _modularity(links, _one_node_at_a_time(nodes, links))
+    report = spark.read.parquet(f"{tmp_path}/report").first()
+    assert math.isclose(report.modularity, quality) and report.community_count == len(set(label.values()))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import zlib
 
 import pytest
 from helpers import data_root, duck, same_rows
 
+from ecolens.operators import cleaning as K
 from ecolens.plans import ingest as P
 from ecolens.plans import ingest_sql as S
+from ecolens.sources.archive import open_archive_files
 from ecolens.sources.tables import Warehouse
 
 
@@ -92,8 +96,6 @@ def test_ranking_after_refresh(spark, odd):
 
 
 def test_read_raw_gzip_archive(spark, tmp_path):
-    import gzip
-
     from ecolens.operators.cleaning import clean_events
     from ecolens.sources.archive import read_archive_text
     day = tmp_path / "2025" / "01" / "01"
@@ -129,3 +131,52 @@ def test_rewriting_an_hour_replaces_only_that_hour(spark, odd, tmp_path):
     import datetime
     hour0 = (datetime.date(2025, 1, 1), 0)
     assert changed == {hour0} and after[hour0] <= 5
+
+
+def test_compressed_files_give_lines_and_broken_ones_are_reported(spark):
+    text = b'{"a":1}\r\n\n  x\xe2\x80\xa8y\nlast'
+    packed = gzip.compress(text)
+    wrong_sum = packed[:-8] + bytes(4) + packed[-4:]
+    files = {"sound": packed, "joined": gzip.compress(b"one\ntw") + gzip.compress(b"o\n"), "no text": gzip.compress(b""),
+             "empty": b"", "plain": text, "short": gzip.compress(text * 50)[:-20], "checksum": wrong_sum}
+    rows = open_archive_files(spark.createDataFrame([(k, bytearray(v)) for k, v in files.items()],
+                                                    "file_path string, content binary")).collect()
+    assert {r.file_path for r in rows if r.error} == {"empty", "plain", "short", "checksum"}
+    lines = {(r.file_path, r.line_no): r.line for r in rows if not r.error}
+    assert lines == {("sound", 1): '{"a":1}\r', ("sound", 2): "", ("sound", 3): "  x\u2028y", ("sound", 4): "last",
+                     ("joined", 1): "one", ("joined", 2): "two"}
+
+
+def test_archive_text_equals_plain_unpacking(spark, odd, tmp_path):
+    got = {(r.file_path, r.line_no, r.line) for r in P.archive_text_scan(spark, odd, str(tmp_path)).collect()}
+    want, broken = set(), set()
+    for path, content in duck(odd).sql(f"FROM read_parquet('{odd}/archive_blobs.parquet')").fetchall():
+        try:
+            lines = gzip.decompress(content).decode().split("\n") if content else 1 / 0
+            want |= {(path, i, line) for i, line in enumerate(lines, 1) if i < len(lines) or line}
+        except (OSError, EOFError, zlib.error, ZeroDivisionError):
+            broken.add(path)
+    assert got == want
+    assert {r.file_path for r in spark.read.parquet(str(tmp_path)).where("broken = 'true'").collect()} == broken
+
+
+def test_whole_events_keep_every_field(spark):
+    # A made-up event with keys that the event tables do not know.
+    event = {"id": "7", "type": "WatchEvent", "actor": {"login": "ann", "gravatar_id": "", "new": [1, None]},
+             "repo": {"id": 1, "name": None}, "payload": {}, "extra": {"deep": {"x": None}}, "n": 1.25, "none": None}
+    lines = spark.createDataFrame([("f", 1, json.dumps(event)), ("f", 2, "{broken")],
+                                  "file_path string, line_no long, line string")
+    written = K.whole_events(lines)
+    del event["actor"]["gravatar_id"]
+    assert [json.loads(r.event) for r in written.collect()] == [event | {"actor_login": "ann", "repo_name": None}]
+    fields = {(r.parent, r.field): (r.event_type, r.events, r.nulls, r.kinds) for r in K.event_fields(written).collect()}
+    assert fields["", "none"] == ("WatchEvent", 1, 1, ["null"])
+    assert fields["actor", "new"] == ("WatchEvent", 1, 0, ["array"])
+    assert fields["", "n"][3] == ["number"] and ("deep", "x") not in fields and len(fields) == 15
+
+
+def test_bulk_load_matches_columns_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("actor_id,repo_id\n1,2\n")
+    (tmp_path / "b.csv").write_text("repo_id,event_type,actor_id\n2,PushEvent,1\n")
+    loaded = P.load_event_csv(spark, str(tmp_path), str(tmp_path / "table"))
+    assert {(r.actor_id, r.repo_id, r.event_type) for r in loaded.collect()} == {(1, 2, None), (1, 2, "PushEvent")}
