@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from ecolens.llm.text import small_batches, utf8
 
 BLOCK = 65_536          # ids in a block
 SEGMENT = 4 * BLOCK     # ids after which a segment ends, with the document that reaches them
-REMEMBERED = 200_000
+REMEMBERED = 600_000    # words, about 150 MB
 SCHEMA = ("file int, segment int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "planes array<binary>")
 
@@ -70,6 +71,12 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process; its later tasks find the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
                       id_col: str = "doc_id", text_col: str = "text", files: int | None = None) -> None:
     """Encode every document, append ``end_id`` to each, and write token files to ``path``.
@@ -85,7 +92,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        tokenizer, file, segment = WordTokenizer(definition.value), TaskContext.get().partitionId(), 0
+        tokenizer, file, segment = worker_tokenizer(definition.value), TaskContext.get().partitionId(), 0
         held: list[tuple[int, bytes]] = []
         size = 0
 
