@@ -8,12 +8,13 @@ the pieces that end at each character, the table is filled from left to right, a
 ids are read from it backwards.
 
 No piece of a vocabulary trained on words runs over a word's end, so texts are encoded
-word by word, and a task remembers the words it has met.
+word by word, and a Python worker remembers the words it has met.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from ecolens.llm.text import small_batches
 
 SPACE = "▁"        # stands for a space in pieces
-REMEMBERED = 200_000    # words, and pairs of pieces, that a task remembers
+REMEMBERED = 500_000    # words, and pairs of pieces, that a worker remembers
 
 
 class PieceCodec:
@@ -139,6 +140,12 @@ class _Words(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def worker_codec(model: bytes) -> PieceCodec:
+    """The codec of this Python process; its later tasks find the words of earlier ones."""
+    return PieceCodec(model)
+
+
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``doc_id``, ``ids`` (with the end id) and ``decoded`` text, for every row.
@@ -151,7 +158,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id",
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches):
-        codec = PieceCodec(model.value)
+        codec = worker_codec(model.value)
         end = np.array([codec.end_id], np.int32)
         for batch in batches:
             ids = [np.append(codec.encode(t), end) for t in batch.column("text").to_pylist()]
