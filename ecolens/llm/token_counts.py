@@ -3,12 +3,15 @@
 An automaton lists every vocabulary piece that ends at each character of a word. The
 best segmentation then follows by dynamic programming over characters, which carries
 two numbers, the best score and how many pieces reach it. Each word is segmented by
-itself, after a mark for the space before it, and a task remembers the counts of the
-words it has met.
+itself, after a mark for the space before it, and a Python worker remembers the counts
+of the words it has met.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import lru_cache
+
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,7 +21,7 @@ from ecolens.llm.text import small_batches, utf8
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0  # below the lowest score, for a character without a piece
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class TokenCounter(dict):
@@ -29,7 +32,7 @@ class TokenCounter(dict):
     otherwise a run of them counts as one.
     """
 
-    def __init__(self, vocabulary: list[tuple[str, float]]):
+    def __init__(self, vocabulary: Sequence[tuple[str, float]]):
         super().__init__()
         self.automaton = ahocorasick.Automaton()
         byte_pieces = {f"<0x{b:02X}>" for b in range(256)}
@@ -71,6 +74,12 @@ class TokenCounter(dict):
         return counted
 
 
+@lru_cache(maxsize=1)
+def worker_counter(vocabulary: tuple[tuple[str, float], ...]) -> TokenCounter:
+    """The counter of this Python process; its later tasks find the words of earlier ones."""
+    return TokenCounter(vocabulary)
+
+
 def piece_vocabulary(model_path: str) -> list[tuple[str, float]]:
     """Pieces and scores of a SentencePiece model, without its control pieces."""
     from sentencepiece import SentencePieceProcessor
@@ -85,10 +94,10 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
 
     A null or empty text has none. Repeated rows are counted each; extra columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def run(batches):
-        counter = TokenCounter(shared.value)
+        counter = worker_counter(shared.value)
         for pdf in batches:
             rows = []
             for doc, text in zip(pdf["doc"], pdf["text"]):
