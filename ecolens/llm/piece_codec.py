@@ -14,6 +14,7 @@ word by word, and a Python worker remembers the words it has met.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from itertools import pairwise
 
@@ -48,7 +49,7 @@ class PieceCodec:
         self.automaton = ahocorasick.Automaton()
         for p in self.ids:
             if len(p) > 1:
-                self.automaton.add_word(p, p)
+                self.automaton.add_word(p, (len(p), p))
         self.automaton.make_automaton()
         joined = [a + b for p in self.ids for a, b in pairwise(p)]
         line_joins = any("\n" in j for j in joined)
@@ -82,18 +83,13 @@ class PieceCodec:
 
     def pieces(self, unit: str) -> list[str]:
         """The pieces of a word, from the table of last pieces."""
-        last, done, known = [""] * (len(unit) + 1), 0, self._compatible
-        for end, piece in self.automaton.iter(unit):
-            for done in range(done + 1, end + 1):
-                last[done] = last[done] or unit[done - 1]
-            if not last[end + 1]:
-                before = last[end + 1 - len(piece)]
+        last, settled, known = ["", *unit], -1, self._compatible  # a character, if no longer piece fits
+        for end, (size, piece) in self.automaton.iter(unit):
+            if end != settled:
+                before = last[end + 1 - size]
                 fits = known.get((before, piece))
                 if self.compatible(before, piece) if fits is None else fits:
-                    last[end + 1] = piece
-        # Where no longer piece is the last one, the character itself is.
-        for done in range(done + 1, len(unit) + 1):
-            last[done] = last[done] or unit[done - 1]
+                    last[end + 1], settled = piece, end
         out, end = [], len(unit)
         while end:
             out.append(last[end])
@@ -134,7 +130,7 @@ class _Words(dict):
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.codec.unit_ids(unit), np.int32).tobytes()
+        ids = array("i", self.codec.unit_ids(unit)).tobytes()
         if len(unit) < 64:
             self[unit] = ids
         return ids
