@@ -26,7 +26,7 @@ from ecolens.llm.text import small_batches, utf8
 
 BLOCK = 65_536          # ids in a block
 SEGMENT = 4 * BLOCK     # ids after which a segment ends, with the document that reaches them
-REMEMBERED = 600_000    # words, about 150 MB
+REMEMBERED = 200_000
 SCHEMA = ("file int, segment int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "planes array<binary>")
 
@@ -73,7 +73,7 @@ class WordTokenizer(dict):
 
 @lru_cache(maxsize=1)
 def worker_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this Python process; its later tasks find the words of earlier ones."""
+    """The tokenizer of this Python process, loaded once for all its tasks."""
     return WordTokenizer(definition)
 
 
@@ -112,6 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     held, size, segment = [], 0, segment + 1
         if held:
             yield packed()
+        tokenizer.clear()  # an idle worker holds no words
 
     (small_batches(docs).select(F.col(id_col).cast("bigint").alias("doc"), utf8(text_col).alias("text"))
      .repartitionByRange(files, "doc").sortWithinPartitions("doc")
