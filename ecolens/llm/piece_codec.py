@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ecolens.llm.text import small_batches
 
 SPACE = "▁"        # stands for a space in pieces
-REMEMBERED = 500_000    # words, and pairs of pieces, that a worker remembers
+REMEMBERED = 200_000    # words, and pairs of pieces, that a worker remembers
 
 
 class PieceCodec:
