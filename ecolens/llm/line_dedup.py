@@ -4,6 +4,7 @@ An exact set-similarity join over the five-word shingles of lines. The shingles
 are put in one order for all lines, rarest first; two lines whose similarity reaches the
 threshold then share a shingle among the first few of each, their prefixes. Rarity comes
 from the frequencies of words over all documents: a shingle is as rare as its words.
+A line of fewer words has one shingle, all its words, so only its equals match it.
 
 Equal lines are folded into one first. The lines that hold a prefix shingle form a list;
 shingles with the same lines share one list. Long lists are dealt into blocks, so that every
@@ -49,19 +50,25 @@ class LineShingles:
 
     def ordered(self, lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of some lines, line by line and rarest first, and where each
-        line starts. Every line has at least ``width`` words."""
+        line starts. Every line has a word; one of fewer than ``width`` has all its words as
+        its only shingle."""
         sizes = np.array([len(w) for w in lines], dtype=np.int64)
         hashes = word_hashes([w for words in lines for w in words])
         common = np.zeros(len(hashes))
         if len(self.known) and len(hashes):
             at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
             common = np.where(self.known[at] == hashes, self.logs[at], 0.0)
-        owner = np.repeat(np.arange(len(lines)), sizes)
+        owner = words_of = np.repeat(np.arange(len(lines)), sizes)
         grams = window_hashes(hashes, self.width)
         # Added up in the order of the words, so that equal shingles weigh exactly the same.
         weight = sum(common[j:j + len(grams)] for j in range(self.width))
         inside = owner[:len(grams)] == owner[self.width - 1:]
         grams, weight, owner = grams[inside], weight[inside], owner[:len(inside)][inside]
+        for size in range(1, self.width):
+            short = sizes == size
+            whole = window_hashes(hashes[short[words_of]], size)[::size]
+            grams, weight = np.concatenate([grams, whole]), np.concatenate([weight, np.zeros(len(whole))])
+            owner = np.concatenate([owner, np.flatnonzero(short)])
         order = np.lexsort((grams, weight, owner))
         grams, owner = grams[order], owner[order]
         new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])])[:len(grams)]
@@ -80,7 +87,7 @@ def _lines(shingles, width: int):
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
                 for number, line in enumerate(text.split(b"\n")):
                     words = line.split()
-                    if len(words) >= width:
+                    if words:
                         docs.append(doc)
                         numbers.append(number)
                         lines.append(words)
@@ -89,7 +96,8 @@ def _lines(shingles, width: int):
             mixed = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
             mixed ^= mixed >> np.uint64(30)
             sets = np.add.reduceat(mixed, starts[:-1]) if len(lines) else np.zeros(0, np.uint64)
-            few = make.prefix_sizes(sizes)
+            # Folding equal lines finds every match of a short line, so it needs no prefix.
+            few = np.where([len(words) < width for words in lines], 0, make.prefix_sizes(sizes))
             place = np.arange(len(grams)) - np.repeat(starts[:-1], sizes)
             prefixes = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(few)]).astype(np.int32)),
@@ -137,8 +145,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     in the same document. Lines are judged on the input, not on what is left.
     ``removed_lines`` holds line numbers from 0, in order.
 
-    Lines of fewer than ``width`` words stay, and ``n_lines`` counts lines with a word. A null
-    text counts as empty. Rows without an id are left out; rows that repeat an id count as one
+    A line of fewer than ``width`` words goes if an earlier line has the same words. Lines without
+    a word stay, and ``n_lines`` does not count them. A null text counts as empty. Rows without an id are left out; rows that repeat an id count as one
     document with the lines of each. Extra columns are ignored.
     """
     texts = small_batches(docs).select(F.col(id_col).cast("bigint").alias("doc"),

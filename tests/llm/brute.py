@@ -81,10 +81,7 @@ def removed_lines(docs, width=5):
     seen, holders, out = [], defaultdict(set), {d: [] for d in docs}
     for d in sorted(docs):
         for n, line in enumerate((docs[d] or "").split("\n")):
-            w = words(line)
-            if len(w) < width:
-                continue
-            s = shingle_set(w, width)
+            s = shingle_set(words(line), width)
             if any(similar(s, seen[i]) for i in set().union(*(holders[g] for g in s))):
                 out[d].append(n)
             for g in s:

@@ -196,6 +196,13 @@ def test_repeated_lines(docs, texts, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_if_their_words_repeat(spark):
+    rows = [(1, "Menu\n\nHome page\nRead more here\nMenu"), (2, " Home\tpage \nHome\npage Home\n \nRead more here now"),
+            (3, "Read more here now\nRead more here\none two three four five\none two three four"), (4, "Home")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert by_id(found, "n_lines", "removed_lines") == {1: (4, [4]), 2: (4, [0]), 3: (4, [0, 1]), 4: (1, [0])}
+
+
 def test_pieces_equal_the_library(docs, texts, nothing):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=PIECES)
