@@ -1,14 +1,17 @@
 """Counting tokens of a unigram vocabulary without building the tokens.
 
-An automaton lists every vocabulary piece that ends at each character of a word. The
+An automaton lists every vocabulary piece that ends at each character of a text. The
 best segmentation then follows by dynamic programming over characters, which carries
-two numbers, the best score and how many pieces reach it. Each word is segmented by
-itself, after a mark for the space before it, and a Python worker remembers the counts
-of the words it has met.
+two numbers, the best score and how many pieces reach it. White space counts as well:
+spaces are part of pieces, and line feeds and tabs are characters like others.
+
+Texts are cut where no piece of the vocabulary runs over the cut, mostly into words with
+the spaces before them, and a Python worker remembers the counts of the units it has met.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -25,7 +28,7 @@ REMEMBERED = 400_000
 
 
 class TokenCounter(dict):
-    """Counts the tokens of words under a vocabulary of (piece, score).
+    """Counts the tokens of texts under a vocabulary of (piece, score).
 
     Ties go to the segmentation whose last piece starts first. Characters without a piece
     count a token for each byte if the vocabulary has byte pieces (``<0x00>`` to ``<0xFF>``);
@@ -42,6 +45,21 @@ class TokenCounter(dict):
         self.automaton.make_automaton()
         self.has_bytes = byte_pieces <= {p for p, _ in vocabulary}
         self.unknown = min(s for _, s in vocabulary) - UNKNOWN_PENALTY
+        self.units = re.compile(self._units({p for p, _ in vocabulary} - byte_pieces))
+
+    def _units(self, pieces: set[str]) -> str:
+        """A pattern of units that no piece, and no run of unknown characters, runs over."""
+        if any(SPACE in p.lstrip(SPACE) for p in pieces) or not (self.has_bytes or SPACE in pieces):
+            return r"(?s:.+)"
+        alone = "".join(c for c in "\n\t" if self.has_bytes and not any(c in p and p != c for p in pieces))
+        return f" +[^ {alone}]*|[^ {alone}]+" + (f"|[{alone}]" if alone else "")
+
+    def text_count(self, text: str) -> int:
+        """The tokens of a text, with a space put before it if it has none there."""
+        spaced = text.replace(SPACE, " ")
+        if spaced and spaced[0] != " ":
+            spaced = " " + spaced
+        return sum(map(self.__getitem__, self.units.findall(spaced)))
 
     def count(self, word: str) -> int:
         n = len(word)
@@ -65,18 +83,18 @@ class TokenCounter(dict):
             best[end] = top
         return tokens[n]
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, unit: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        counted = self.count(SPACE + word.decode())
-        if len(word) < 64:
-            self[word] = counted
+        counted = self.count(unit.replace(" ", SPACE))
+        if len(unit) < 64:
+            self[unit] = counted
         return counted
 
 
 @lru_cache(maxsize=1)
 def worker_counter(vocabulary: tuple[tuple[str, float], ...]) -> TokenCounter:
-    """The counter of this Python process; its later tasks find the words of earlier ones."""
+    """The counter of this Python process; its later tasks find the units of earlier ones."""
     return TokenCounter(vocabulary)
 
 
@@ -92,6 +110,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
                  text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` for every row.
 
+    Tokens cover the whole text with its white space, where a run of spaces may be one piece.
     A null or empty text has none. Repeated rows are counted each; extra columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
@@ -101,8 +120,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
         for pdf in batches:
             rows = []
             for doc, text in zip(pdf["doc"], pdf["text"]):
-                words = text.split()
-                rows.append((doc, len(words), sum(map(counter.__getitem__, words))))
+                rows.append((doc, len(text.split()), counter.text_count(text.decode())))
             yield pd.DataFrame(rows, columns=["doc", "n_words", "n_tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()

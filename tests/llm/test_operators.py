@@ -54,18 +54,44 @@ def test_posterior_test_drops_unlikely_pairs_only():
     assert near_duplicates.plausible(a, b, needed) and not near_duplicates.plausible(a, a + 1000, needed)
 
 
-def test_token_counts_equal_the_unigram_tokenizer(spark, docs, texts, nothing):
+def unigram_library(vocabulary, has_bytes=True):
     from tokenizers import Tokenizer, models, pre_tokenizers
+    library = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, has_bytes))
+    library.pre_tokenizer = pre_tokenizers.Metaspace(split=False)  # so that pieces of several spaces count
+    return library
+
+
+def test_token_counts_equal_the_unigram_tokenizer(docs, texts, nothing):
     vocabulary = token_counts.piece_vocabulary(PIECES)
-    library = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, True))
-    library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
+    library = unigram_library(vocabulary)
     found = by_id(token_counts.count_tokens(docs, vocabulary), "n_words", "n_tokens")
     for doc, text in texts.items():
-        if doc not in (68, 70):  # white space beyond ASCII, special marks
-            assert found[doc] == (len(brute.words(text)), len(library.encode(text or "").ids))
+        assert found[doc] == (len(brute.words(text)), len(library.encode(text or "").ids)), doc
     assert token_counts.count_tokens(nothing, vocabulary).count() == 0
 
 
+def test_white_space_counts_as_tokens():
+    vocabulary = token_counts.piece_vocabulary(PIECES)
+    counter, library = token_counts.TokenCounter(vocabulary), unigram_library(vocabulary)
+    assert counter.text_count("a\nb c\td") == 6          # ▁a, line feed, b, ▁c, tab, d
+    assert counter.text_count("a    b") == 3             # ▁a ▁▁▁ ▁b
+    rnd = np.random.default_rng(7)
+    alphabet = list("etaoin   \n\n\t\r▁.;{}0é漢🙂\u3000") + ["the", "ing", "    ", "\n\t\t", "}\r\n"]
+    for n in rnd.integers(0, 60, 2000):
+        text = "".join(rnd.choice(alphabet, n))
+        assert counter.text_count(text) == len(library.encode(text).ids), repr(text)
+
+
+@pytest.mark.parametrize("pieces", ["▁ ▁a a b ab", "▁a a b", "▁ a b a▁b", "▁ a b a\nb \n", "▁ a ▁▁ \t"])
+def test_units_change_no_count_under_small_vocabularies(pieces):
+    vocabulary = [(p, -1.0 - i) for i, p in enumerate(pieces.split(" "))]
+    counter, library = token_counts.TokenCounter(vocabulary), unigram_library(vocabulary, False)
+    rnd = np.random.default_rng(9)
+    for n in rnd.integers(0, 20, 500):
+        text = "".join(rnd.choice(list("aabb  \n\t?"), n))
+        assert counter.text_count(text) == len(library.encode(text).ids), repr(text)
+
+
 def test_token_count_ties_and_unknown_characters():
     counter = token_counts.TokenCounter([("▁", -1.0), ("▁a", -1.0), ("b", -1.0), ("a", -1.0), ("ab", -1.0)])
     assert counter.count("▁ab") == 2          # ▁a b and ▁ ab score the same
