@@ -22,6 +22,20 @@ def normalised(text: str | Column) -> Column:
     return F.regexp_replace(F.coalesce(column, F.lit("")), SPACES, " ")
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(normalised(text), 256))
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """The smallest id and the number of rows of each digest."""
+    return rows.groupBy("digest").agg(F.min("doc").alias("first_id"), F.count("*").alias("group_size"))
+
+
+def _row_key(digest: str | Column, doc: str) -> Column:
+    """A digest and an id as one join key in which a missing id is a value."""
+    return F.concat(digest, F.coalesce(F.col(doc).cast("bigint").cast("string"), F.lit("")).cast("binary"))
+
+
 class DigestIndex:
     """The texts kept so far: ``digest`` and the id of the document that was kept.
 
@@ -40,6 +54,15 @@ class DigestIndex:
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def _unknown(self, groups: DataFrame) -> DataFrame:
+        return groups.join(self.read().hint("merge"), "digest", "left_anti")
+
+    def _store(self, fresh: DataFrame) -> None:
+        (fresh.select("digest", F.col("first_id").alias("keep_id"))
+         .repartition(self.buckets, "digest")
+         .write.mode("append").insertInto(self.table))
+        self.spark.catalog.refreshTable(self.table)
+
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Add a batch and say what became of each of its documents.
 
@@ -52,20 +75,24 @@ class DigestIndex:
         """
         rows = materialize(docs.select(
             F.col(id_col).cast("bigint").alias("doc"),
-            F.unhex(F.sha2(normalised(text_col), 256)).alias("digest")), "digests")
-        groups = rows.groupBy("digest").agg(F.min("doc").alias("first_id"), F.count("*").alias("group_size"))
-        fresh = groups.join(self.read().hint("merge"), "digest", "left_anti")
-        (fresh.select("digest", F.col("first_id").alias("keep_id"))
-         .repartition(self.buckets, "digest")
-         .write.mode("append").insertInto(self.table))
-        self.spark.catalog.refreshTable(self.table)
+            _digest(text_col).alias("digest")), "digests")
+        groups = _groups(rows)
+        self._store(self._unknown(groups))
         known = self.read().join(groups, "digest")
         return (rows.join(known, "digest")
                 .select(F.col("doc").alias(id_col), "digest", "keep_id", "group_size",
                         F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept")))
 
     def new_documents(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """Add a batch and return its rows whose text was not known, one for each text."""
-        dropped = (self.add(docs, id_col, text_col).where("not kept")
-                   .select(F.col(id_col).cast(docs.schema[id_col].dataType)).distinct())
-        return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+        """Add a batch and return one row for each text that the index did not know.
+
+        Of equal texts the row with the smallest id stays, and one without an id only if none
+        has an id. If that id repeats with the same text, any one of its rows stays.
+        """
+        rows = docs.select(F.col(id_col).cast("bigint").alias("doc"), _digest(text_col).alias("digest"))
+        fresh = materialize(self._unknown(_groups(rows)), "new-digests")
+        self._store(fresh)
+        chosen = fresh.select(_row_key("digest", "first_id").alias("chosen_row"))
+        return (docs.withColumn("row_key", _row_key(_digest(text_col), id_col))
+                .join(chosen, F.col("row_key") == F.col("chosen_row"), "left_semi")
+                .dropDuplicates(["row_key"]).select(*docs.columns))

@@ -133,6 +133,16 @@ def test_digest_index_keeps_the_first_of_all_batches(spark, docs, texts, nothing
     assert again.read().groupBy("digest").count().where("count > 1").count() == 0
 
 
+def test_new_documents_are_one_row_for_each_new_text(spark):
+    index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index-test"), buckets=4)
+    table = lambda rows: spark.createDataFrame(rows, "doc_id int, text string")
+    batch = table([(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d"), (None, "d"), (None, "a"), (None, "e")])
+    new = sorted(map(tuple, index.new_documents(batch).collect()), key=lambda r: r[1])
+    assert new == [(1, "a"), (2, "b"), (3, "c"), (None, "d"), (None, "e")]
+    assert index.new_documents(batch).count() == 0
+    assert [tuple(r) for r in index.new_documents(table([(1, "a"), (1, "f"), (9, "d")])).collect()] == [(1, "f")]
+
+
 def test_digest_index_lookup_reads_buckets_without_a_shuffle(spark, docs):
     index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index-test"), buckets=4)
     index.add(docs).count()
