@@ -124,9 +124,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The mix itself: each document as many times as it is taken, columns unchanged."""
-    taken = (mix_sources(docs, id_col, **settings).groupBy(F.col(id_col).alias("taken_id"))
+    """The mix itself: each document as many times as it is taken, columns unchanged.
+
+    Documents without an id are told apart by their source and text.
+    """
+    # A null in a struct leaves its hash as it is, so documents with an id keep their sampling keys.
+    text, source = settings.get("text_col", "text"), settings.get("source_col", "source")
+    named = docs.withColumn("mixed_id", F.struct(
+        F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.xxhash64(source, text)).alias("content")))
+    taken = (mix_sources(named, "mixed_id", **settings).groupBy(F.col("mixed_id").alias("taken_id"))
              .agg(F.max("epochs").alias("taken_epochs")).where("taken_epochs > 0"))
-    return (docs.join(taken, F.col(id_col) == F.col("taken_id"))
+    return (named.join(taken, F.col("mixed_id") == F.col("taken_id"))
             .withColumn("taken_epoch", F.explode(F.sequence(F.lit(1), "taken_epochs")))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*docs.columns))

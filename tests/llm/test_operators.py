@@ -223,6 +223,16 @@ def test_mixing(docs, texts, nothing):
     assert mixing.mix_sources(nothing).count() == 0 and mixing.mixed_documents(nothing).count() == 0
 
 
+def test_the_mix_takes_documents_without_an_id(spark, docs):
+    rows = [(i if i % 2 else None, f"{i} " + "word " * 9, "s") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert sorted(r.text for r in mixing.mixed_documents(table).collect()) == sorted(t for _, t, _ in rows)
+    half = mixing.mixed_documents(table, budget=0.5).collect()
+    assert len(half) == 20 and {r.doc_id is None for r in half} == {True, False}
+    epochs = {r.doc_id: r.epochs for r in mixing.mix_sources(docs).collect() if r.epochs}
+    assert {r.doc_id: r["count"] for r in mixing.mixed_documents(docs).groupBy("doc_id").count().collect()} == epochs
+
+
 def test_repeated_lines(docs, texts, nothing):
     found = by_id(line_dedup.repeated_lines(docs, block=8), "n_lines", "n_removed", "removed_lines")
     want = brute.removed_lines(texts)
