@@ -1,6 +1,6 @@
-"""The corpus operators applied to the ``documents`` table of a data folder.
+"""The corpus operators applied to the ``documents`` and ``pages`` tables of a data folder.
 
-Each function takes ``(spark, root)`` and returns one row per document. Tokenizer files are
+Each function takes ``(spark, root)`` and returns one row per document or page. Tokenizer files are
 looked up in the folder that TOKENIZER_DIR names.
 """
 
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecolens.llm import (exact_dedup, line_dedup, mixing, near_duplicates, piece_codec, quality_classifier,
-                         quality_rules, repeated_passages, token_counts, token_files)
-from ecolens.session import configure, work_dir
+                         quality_rules, repeated_passages, token_alignment, token_counts, token_files, warc)
+from ecolens.session import configure, materialize, work_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 
@@ -96,3 +97,23 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """How each page stands in new web archives, read back from them."""
+    path, prefix = work_dir(spark, "web-archive"), "urn:page:"
+    warc.write_warc(_table(spark, root, "pages"), path, id_prefix=prefix)
+    page = lambda c: F.substring(c, len(prefix) + 1, 20).cast("bigint")
+    return (warc.read_warc(spark, path, payloads=False).where("record_type != 'warcinfo'")
+            .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    page("refers_to").alias("refers_to")))
+
+
+def aligned_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, with a digest of its groups."""
+    aligned = token_alignment.align_documents(_table(spark, root, "documents"), _tokenizer(BYTE_TOKENIZER),
+                                              _tokenizer(PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return token_alignment.score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
