@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from ecolens.llm.text import small_batches
 
 STRIDE = 2048   # bytes of a document after which another pointer pair starts
+WALKED = 1 << 20    # characters of documents that are walked at once
 
 # How byte-level vocabularies cut a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -163,25 +164,39 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_c
         files = docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))
     none = np.zeros(0, np.int64)
 
-    def run(batches):
+    def parts(texts):
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text or "")
+            if size >= WALKED:
+                yield held
+                held, size = [], 0
+        yield held
+
+    def aligned(texts):
         a, b, written = worker_tokenizers(*files.value)
+        ids_b = [b.encode(t, f" {t}".encode()) if t else None for t in texts]
+        ids_a = [none if i is None else a.encode(f" {t}") for t, i in zip(texts, ids_b)]
+        ids_b = [none if i is None else i for i in ids_b]
+        codes, n_links, n_groups, groups = align(ids_a, ids_b, a.sizes, b.sizes, written)
+        n_a, n_b = (np.array([len(i) for i in ids], np.int64) for ids in (ids_a, ids_b))
+        return codes, n_a, n_b, n_links, n_groups, pa.array(groups, pa.string())
+
+    def run(batches):
         for number, batch in enumerate(batches):
-            ids_a, ids_b = [], []
-            for text in batch.column("text").to_pylist():
-                found = b.encode(text, f" {text}".encode()) if text else None
-                ids_a.append(none if found is None else a.encode(f" {text}"))
-                ids_b.append(none if found is None else found)
-            codes, n_links, n_groups, groups = align(ids_a, ids_b, a.sizes, b.sizes, written)
+            codes, n_a, n_b, n_links, n_groups, groups = zip(*map(aligned, parts(batch.column("text").to_pylist())))
+            codes, n_a, n_b, n_links, n_groups = map(np.concatenate, (codes, n_a, n_b, n_links, n_groups))
             places, pairs = pd.factorize(codes)
-            n, ends = len(ids_a), np.append(0, np.cumsum(n_links))
+            n, ends = len(n_a), np.append(0, np.cumsum(n_links))
             order = np.sort(np.repeat(np.arange(n), n_links) << 32 | places) & 0xFFFFFFFF
             steps = np.diff(order, prepend=0)
             begins = ends[:-1][n_links > 0]
             steps[begins] = order[begins]
             only_first = pa.array([0, *[len(pairs)] * n], pa.int32())
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc"), pa.array(list(map(len, ids_a)), pa.int64()), pa.array(list(map(len, ids_b)), pa.int64()),
-                pa.array(n_groups), pa.array(n_links), pa.array(groups, pa.string()),
+                batch.column("doc"), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(n_links),
+                pa.concat_arrays(groups),
                 pa.array([TaskContext.get().partitionId() << 32 | number] * n, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(steps.astype(np.int32))),
                 pa.ListArray.from_arrays(only_first, pa.array(pairs)),
