@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from ecolens.llm.text import small_batches
 
 STRIDE = 2048   # bytes of a document after which another pointer pair starts
-WALKED = 1 << 20    # characters of documents that are walked at once
+WALKED = 1 << 19    # characters of documents that are walked at once
 
 # How byte-level vocabularies cut a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -204,7 +204,7 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_c
                 ["doc", "n_a", "n_b", "n_groups", "n_links", "groups", "batch", "links", "pairs", "pair_links"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (small_batches(docs, "8m").select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    return (small_batches(docs).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
             .mapInArrow(run, f"doc {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
                              "batch bigint, links array<int>, pairs array<bigint>, pair_links array<bigint>")
             .withColumnRenamed("doc", id_col))
