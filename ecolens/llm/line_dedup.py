@@ -1,193 +1,213 @@
 """Removing lines that repeat an earlier line, exactly or nearly.
 
-An exact set-similarity join over the five-word shingles of lines. The shingles of a line
-are put in one order for all lines, rarest first; two lines whose similarity reaches the
-threshold then share a shingle among the first few of each, their prefixes. Rarity comes
-from the frequencies of words over all documents: a shingle is as rare as its words.
-A line of fewer words has one shingle, all its words, so only its equals match it.
-
-Equal lines are folded into one first. The lines that hold a prefix shingle form a list;
-shingles with the same lines share one list. Long lists are dealt into blocks, so that every
-two lines of a list meet in some task. There, the length and position filters bound the overlap
-of two lines, and what passes is verified exactly. A task returns a row for each line at most,
-never a row for each pair.
+An exact set-similarity join over the words of lines. The words of a line are put in one
+order for all lines, rarest first; two lines whose similarity reaches the threshold then share
+a word among the first few of each, their prefixes. How rare a word is comes from counts over
+all documents, kept for groups of words that share a hash.
+
+Lines with the same words are folded into one first. Lines that share a word of their
+prefixes are partners if they pass three filters: their lengths are close enough, enough words
+follow the shared one in both, and their signatures, the parities of hashed words, differ in few
+bits. Only lines with a partner go on. They form lists by shared word; long lists are dealt into
+blocks, so that every two lines of a list meet in some task, where they are compared exactly. No
+step returns a row for each pair.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecolens.llm.text import SPACES, jaccard, small_batches, utf8, window_hashes, with_block_pairs, word_hashes
+from ecolens.llm.text import jaccard, small_batches, with_block_pairs, word_hashes
 from ecolens.session import materialize
 
+GROUPS = 1 << 16        # groups of words that are counted together
+LINES = ("doc bigint, line int, set_a bigint, set_b bigint, "
+         "words struct<n: int, bits_a: bigint, bits_b: bigint, prefix: array<int>>")
 
-def frequent_words(docs: DataFrame, text_col: str = "text", most: int = 20_000) -> dict[int, float]:
-    """The logarithm of the count of the ``most`` frequent words, by word hash.
 
-    Counts cover all documents; the bound holds what is sent to the tasks. Other words
-    count as rarest.
+def mixed(hashes: np.ndarray, seed: int) -> np.ndarray:
+    """Other hashes of the same words."""
+    out = (hashes ^ np.uint64(seed)) * np.uint64(0xBF58476D1CE4E5B9)
+    out ^= out >> np.uint64(30)
+    return out * np.uint64(0x94D049BB133111EB)
+
+
+class LineWords:
+    """The words of all lines of some texts.
+
+    ``hashes`` has the distinct words, ``word`` and ``line`` tell for each word of the texts which
+    one it is and on which line it stands, and ``breaks`` where the lines of each text start.
     """
-    words = docs.select(F.explode(F.split(F.coalesce(text_col, F.lit("")), SPACES)).alias("word"))
-    top = (words.groupBy("word").agg(F.count("*").alias("n")).where("word != ''")
-           .orderBy(F.desc("n"), "word").limit(most).collect())
-    hashes = word_hashes([r["word"].encode() for r in top])
-    return {int(h): math.log(r["n"]) for h, r in zip(hashes, top)}
-
-
-class LineShingles:
-    """The shingles of lines in order of rarity."""
-
-    def __init__(self, counts: dict[int, float], width: int, threshold: float):
-        self.known = np.array(sorted(counts), dtype=np.uint64)
-        self.logs = np.array([counts[int(k)] for k in self.known])
-        self.width, self.threshold = width, threshold
-
-    def ordered(self, lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingles of some lines, line by line and rarest first, and where each
-        line starts. Every line has a word; one of fewer than ``width`` has all its words as
-        its only shingle."""
-        sizes = np.array([len(w) for w in lines], dtype=np.int64)
-        hashes = word_hashes([w for words in lines for w in words])
-        common = np.zeros(len(hashes))
-        if len(self.known) and len(hashes):
-            at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-            common = np.where(self.known[at] == hashes, self.logs[at], 0.0)
-        owner = words_of = np.repeat(np.arange(len(lines)), sizes)
-        grams = window_hashes(hashes, self.width)
-        # Added up in the order of the words, so that equal shingles weigh exactly the same.
-        weight = sum(common[j:j + len(grams)] for j in range(self.width))
-        inside = owner[:len(grams)] == owner[self.width - 1:]
-        grams, weight, owner = grams[inside], weight[inside], owner[:len(inside)][inside]
-        for size in range(1, self.width):
-            short = sizes == size
-            whole = window_hashes(hashes[short[words_of]], size)[::size]
-            grams, weight = np.concatenate([grams, whole]), np.concatenate([weight, np.zeros(len(whole))])
-            owner = np.concatenate([owner, np.flatnonzero(short)])
-        order = np.lexsort((grams, weight, owner))
-        grams, owner = grams[order], owner[order]
-        new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])])[:len(grams)]
-        return grams[new], np.searchsorted(owner[new], np.arange(len(lines) + 1))
-
-    def prefix_sizes(self, sizes: np.ndarray) -> np.ndarray:
-        """How many of its rarest shingles a line shares one of with any line that it matches."""
-        return sizes - np.ceil(self.threshold * sizes - 1e-9).astype(np.int64) + 1
-
-
-def _lines(shingles, width: int):
+
+    def __init__(self, texts: pa.Array):
+        lines = pc.split_pattern(texts, "\n")
+        words = pc.ascii_split_whitespace(lines.values)
+        coded = words.values.dictionary_encode()
+        names = coded.dictionary.cast(pa.binary()).to_pylist()
+        self.hashes, self.breaks = word_hashes(names), lines.offsets.to_numpy()
+        self.word = coded.indices.to_numpy()
+        self.line = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
+        if b"" in names:        # stands before and after the white space at the ends of a line
+            real = self.word != names.index(b"")
+            self.word, self.line = self.word[real], self.line[real]
+
+
+def group_counts(texts: DataFrame) -> np.ndarray:
+    """How many words of all texts fall into each group of words."""
     def run(batches):
-        make = shingles.value
+        counts = np.zeros(GROUPS, np.int64)
         for batch in batches:
-            docs, numbers, lines = [], [], []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                for number, line in enumerate(text.split(b"\n")):
-                    words = line.split()
-                    if words:
-                        docs.append(doc)
-                        numbers.append(number)
-                        lines.append(words)
-            grams, starts = make.ordered(lines)
-            sizes = np.diff(starts)
-            mixed = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            mixed ^= mixed >> np.uint64(30)
-            sets = np.add.reduceat(mixed, starts[:-1]) if len(lines) else np.zeros(0, np.uint64)
-            # Folding equal lines finds every match of a short line, so it needs no prefix.
-            few = np.where([len(words) < width for words in lines], 0, make.prefix_sizes(sizes))
-            place = np.arange(len(grams)) - np.repeat(starts[:-1], sizes)
-            prefixes = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(few)]).astype(np.int32)),
-                pa.array(grams[place < np.repeat(few, sizes)].view(np.int64)))
+            found = LineWords(batch.column("text"))
+            times = np.bincount(found.word, minlength=len(found.hashes))
+            np.add.at(counts, (found.hashes % np.uint64(GROUPS)).astype(np.int64), times)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["place", "n"])
+
+    counts = np.zeros(GROUPS, np.int64)
+    for row in texts.mapInArrow(run, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        counts[row["place"]] = row["n"]
+    return counts
+
+
+def prefix_sizes(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """How many of its rarest words a line shares one of with any line that it matches."""
+    return sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
+
+
+def described(texts: pa.Array, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """The lines with a word: text, line number, two sums of hashes that name the set of words, and
+    its size, two signatures, prefixes and their lengths."""
+    found = LineWords(texts)
+    rarity = np.lexsort((found.hashes, counts[(found.hashes % np.uint64(GROUPS)).astype(np.int64)]))
+    rank = np.empty(len(rarity), np.int64)
+    rank[rarity] = np.arange(len(rarity))
+    keys = np.sort(found.line << 32 | rank[found.word])
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    line, hashes = keys >> 32, found.hashes[rarity][keys & 0xFFFFFFFF]
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
+    if not len(starts):
+        return (starts,) * 8
+    sizes, line = np.diff(np.append(starts, len(keys))), line[starts]
+    bits = np.uint64(1) << (hashes >> np.uint64(40)) % np.uint64(64)
+    upper = (hashes >> np.uint64(50)) % np.uint64(2) == 1
+    sets = [np.add.reduceat(mixed(hashes, seed), starts).view(np.int64) for seed in (1, 2)]
+    marks = [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), starts).view(np.int64) for half in (upper, ~upper)]
+    few = prefix_sizes(sizes, threshold)
+    first = np.arange(len(keys)) - np.repeat(starts, sizes) < np.repeat(few, sizes)
+    text = np.searchsorted(found.breaks, line, "right") - 1
+    return text, line - found.breaks[text], *sets, sizes, *marks, hashes[first].astype(np.uint32).view(np.int32), few
+
+
+def _lines(counts, threshold: float):
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = described(batch.column("text"), counts.value, threshold)
+            if not len(found[0]):
+                continue
+            text, line, set_a, set_b, sizes, bits_a, bits_b, prefix, few = found
+            offsets = pa.array(np.append(0, np.cumsum(few)).astype(np.int32))
+            again = pd.DataFrame({"a": set_a, "b": set_b}).duplicated().to_numpy()  # described once is enough
+            words = pa.StructArray.from_arrays(
+                [pa.array(sizes.astype(np.int32)), pa.array(bits_a), pa.array(bits_b),
+                 pa.ListArray.from_arrays(offsets, pa.array(prefix))], ["n", "bits_a", "bits_b", "prefix"])
+            words = words.take(pa.array(np.arange(len(again)), mask=again))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(sets.view(np.int64)),
-                 prefixes], ["doc", "line", "line_set", "prefix"])
+                [batch.column("doc").take(pa.array(text)), pa.array(line.astype(np.int32)), pa.array(set_a),
+                 pa.array(set_b), words], ["doc", "line", "set_a", "set_b", "words"])
     return run
 
 
-def _verify(shingles, threshold: float):
+def _partners(threshold: float) -> Column:
+    """Whether two lines that share a word of their prefixes may match."""
+    one, other = (lambda c: F.col(f"one.{c}")), (lambda c: F.col(f"other.{c}"))
+    both = one("n") + other("n")
+    left = F.least(one("n") - one("at"), other("n") - other("at"))
+    differing = sum(F.bit_count(one(c).bitwiseXOR(other(c))) for c in ("bits_a", "bits_b"))
+    return ((one("word") == other("word")) & (one("id") != other("id"))
+            & (F.least(one("n"), other("n")) >= F.greatest(one("n"), other("n")) * threshold - 1e-9)
+            & (left >= both * (threshold / (1 + threshold)) - 1e-9)
+            & (differing <= both * ((1 - threshold) / (1 + threshold)) + 1e-9))
+
+
+def _verify(threshold: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        make = shingles.value
-        pdf = pdf.sort_values(["part", "block_a", "block_b", "doc", "line"], ignore_index=True)
-        grams, starts = make.ordered([t.split() for t in pdf["text"]])
-        all_sizes, places, blocks = np.diff(starts), pdf["at"].to_numpy(), pdf["block"].to_numpy()
+        sets = [np.unique(word_hashes(t.split())) for t in pdf["text"]]
+        # Where an id repeats, only one of its texts has the line that is meant.
+        meant = [mixed(s, 1).sum().view(np.int64) == a for s, a in zip(sets, pdf["set_a"])]
+        pdf = (pdf.assign(words=sets)[meant].drop_duplicates(["part", "block_a", "block_b", "id"])
+               .sort_values(["part", "block_a", "block_b", "doc", "line"], ignore_index=True))
+        sets = pdf["words"].tolist()
+        all_sizes, blocks = np.array([len(s) for s in sets]), pdf["block"].to_numpy()
         across = (pdf["block_a"] != pdf["block_b"]).to_numpy()
         near = np.zeros(len(pdf), bool)
         keys = pdf[["part", "block_a", "block_b"]].to_numpy()
         bounds = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
         for a, b in zip(bounds[:-1], bounds[1:]):
-            sizes, left = all_sizes[a:b], all_sizes[a:b] - places[a:b]
-            # The smaller set must reach the threshold of the larger one, and what follows the first
-            # shared shingle in either set must hold the whole overlap.
+            sizes = all_sizes[a:b]
             fits = np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes) - 1e-9
-            fits &= (np.minimum.outer(left, left)
-                     >= threshold / (1 + threshold) * np.add.outer(sizes, sizes) - 1e-9)
             fits &= np.tri(b - a, k=-1, dtype=bool)
             if across[a]:
                 fits &= blocks[a:b, None] != blocks[None, a:b]
-            rows = np.flatnonzero(fits.any(axis=1) | fits.any(axis=0))
-            if len(rows):
-                sets = [grams[starts[a + i]:starts[a + i + 1]] for i in rows]
-                near[a + rows] |= (fits[np.ix_(rows, rows)] & (jaccard(sets) >= threshold)).any(axis=1)
-        return pdf.loc[near, ["line_set"]].drop_duplicates()
+            if fits.any():
+                near[a:b] |= (fits & (jaccard(sets[a:b]) >= threshold)).any(axis=1)
+        return pdf.loc[near, ["id"]].drop_duplicates()
     return run
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    threshold: float = 0.8, block: int = 1000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_lines``, ``n_removed`` and ``removed_lines``.
 
-    A line goes if the ``width``-word shingles of an earlier line have a Jaccard similarity of
-    at least ``threshold`` with its own. Earlier means a smaller id, or a smaller line number
-    in the same document. Lines are judged on the input, not on what is left.
-    ``removed_lines`` holds line numbers from 0, in order.
+    A line goes if the words of an earlier line have a Jaccard similarity of at least
+    ``threshold`` with its own. Earlier means a smaller id, or a smaller line number in the same
+    document. Lines are judged on the input, not on what is left. ``removed_lines`` holds line
+    numbers from 0, in order.
 
-    A line of fewer than ``width`` words goes if an earlier line has the same words. Lines without
-    a word stay, and ``n_lines`` does not count them. A null text counts as empty. Rows without an id are left out; rows that repeat an id count as one
-    document with the lines of each. Extra columns are ignored.
+    Lines without a word stay, and ``n_lines`` does not count them. A null text counts as
+    empty. Rows without an id are left out; rows that repeat an id count as one document with the
+    lines of each, and each of them returns a row. Extra columns are ignored.
     """
-    texts = small_batches(docs).select(F.col(id_col).cast("bigint").alias("doc"),
-                                       utf8(text_col).alias("text")).where("doc is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        LineShingles(frequent_words(docs, text_col), width, threshold))
-    lines = materialize(texts.mapInArrow(
-        _lines(shared, width), "doc bigint, line int, line_set bigint, prefix array<bigint>"), "lines")
-    sets = (lines.groupBy("line_set").agg(F.min(F.struct("doc", "line", "prefix")).alias("first"))
-            .select("line_set", "first.*"))
-    holding = Window.partitionBy("shingle")
-    lists = (sets.select("line_set", "doc", "line", F.posexplode("prefix").alias("at", "shingle"))
-             .withColumn("held", F.count("*").over(holding))
-             .withColumn("members", F.bit_xor(F.xxhash64("line_set")).over(holding))
-             .where("held > 1")
-             .groupBy(F.xxhash64("held", "members").alias("part"), "line_set", "doc", "line")
-             .agg(F.min("at").alias("at")))
-    lists = materialize(lists, "line-lists")
-    wanted = (lists.select("doc", "line", "line_set").distinct()
-              .groupBy(F.col("doc").alias("holder")).agg(F.collect_list(F.struct("line_set", "line")).alias("wanted")))
-    found = (docs.select(F.col(id_col).cast("bigint").alias("doc"), F.split(text_col, "\n").alias("parts"))
-             .join(wanted, F.col("doc") == F.col("holder"))
-             .select("parts", F.inline("wanted"))
-             .select(F.col("line_set").alias("found"), F.get("parts", "line").cast("binary").alias("text")))
+    texts = small_batches(docs).where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("bigint").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    counts = docs.sparkSession.sparkContext.broadcast(group_counts(texts))
+    lines = materialize(texts.mapInArrow(_lines(counts, threshold), LINES), "lines")
+    sets = materialize(
+        lines.groupBy("set_a", "set_b").agg(F.min(F.struct("doc", "line")).alias("first"),
+                                            F.first("words", ignorenulls=True).alias("words"))
+        .select(F.monotonically_increasing_id().alias("id"), "set_a", "set_b", "first", "words.*"), "line-sets")
+    prefixes = sets.select("id", "n", "bits_a", "bits_b", F.posexplode("prefix").alias("at", "word"))
+    partners = materialize(prefixes.alias("one").join(prefixes.alias("other"), _partners(threshold), "left_semi")
+                           .select("id", "word"), "line-partners")
+    holding = Window.partitionBy("word")
+    lists = (partners.withColumn("held", F.count("*").over(holding))
+             .withColumn("members", F.bit_xor(F.xxhash64("id")).over(holding))
+             .select(F.xxhash64("held", "members").alias("part"), "id").distinct())  # equal lists count once
+    firsts = sets.select(F.col("id").alias("found"), "set_a", "first.*")
+    wanted = (firsts.join(partners.select("id").distinct(), F.col("found") == F.col("id"))
+              .groupBy(F.col("doc").alias("holder")).agg(F.collect_list(F.struct("found", "set_a", "line")).alias("wanted")))
+    held = (texts.join(wanted, F.col("doc") == F.col("holder"))
+            .select("doc", F.split("text", "\n").alias("parts"), F.inline("wanted"))
+            .select("found", "set_a", "doc", "line", F.get("parts", "line").cast("binary").alias("text"))
+            .where("text is not null"))
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = (with_block_pairs(lists, "part", "line_set", block)
-            .join(found, F.col("line_set") == F.col("found"))
+    near = (with_block_pairs(lists, "part", "id", block).join(held, F.col("id") == F.col("found"))
             .withColumn("task", F.pmod(F.xxhash64("part", "block_a", "block_b"), F.lit(tasks)))
-            .select("task", "part", "block_a", "block_b", "block", "line_set", "doc", "line", "at", "text")
-            .groupBy("task").applyInPandas(_verify(shared, threshold), "line_set bigint").distinct()
+            .select("task", "part", "block_a", "block_b", "block", "id", "set_a", "doc", "line", "text")
+            .groupBy("task").applyInPandas(_verify(threshold), "id bigint").distinct()
             .withColumn("near", F.lit(True)))
-    removed = (lines.select("doc", "line", "line_set")
-               .join(lines.groupBy("line_set").agg(F.min(F.struct("doc", "line")).alias("first")), "line_set")
-               .join(near, "line_set", "left")
-               .where(F.col("near") | (F.struct("doc", "line") != F.col("first")))
-               .groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
-    n_lines = F.size(F.filter(F.split(F.coalesce(text_col, F.lit("")), "\n"),
-                              lambda x: F.length(F.translate(x, " \t\x0b\f\r", "")) > 0))
-    return (docs.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).cast("bigint").alias("doc"), n_lines.cast("bigint").alias("n_lines"))
-            .join(removed, "doc", "left")
-            .select(F.col("doc").alias(id_col), "n_lines",
+    judged = sets.select("id", "set_a", "set_b", "first").join(near, "id", "left").drop("id")
+    again = F.col("near").isNotNull() | (F.struct("doc", "line") != F.col("first"))
+    counted = (lines.select("doc", "line", "set_a", "set_b").join(judged, ["set_a", "set_b"])
+               .groupBy("doc").agg(F.count("*").alias("n_lines"),
+                                   F.sort_array(F.collect_set(F.when(again, F.col("line")))).alias("removed_lines")))
+    return (texts.select("doc").join(counted, "doc", "left")
+            .select(F.col("doc").alias(id_col), F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size("removed_lines"), F.lit(0)).cast("bigint").alias("n_removed"),
                     F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")))

@@ -76,12 +76,12 @@ def base_measures(text):
             len(lines) - len(set(lines)), len(repeated))
 
 
-def removed_lines(docs, width=5):
+def removed_lines(docs):
     """id: numbers of the lines that repeat an earlier one."""
     seen, holders, out = [], defaultdict(set), {d: [] for d in docs}
     for d in sorted(docs):
         for n, line in enumerate((docs[d] or "").split("\n")):
-            s = shingle_set(words(line), width)
+            s = set(words(line))
             if any(similar(s, seen[i]) for i in set().union(*(holders[g] for g in s))):
                 out[d].append(n)
             for g in s:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import brute
 import numpy as np
 import pytest
+from helpers import data_root
 from pyspark.sql import functions as F
 
 from ecolens.llm import (exact_dedup, line_dedup, mixing, near_duplicates, piece_codec, quality_classifier,
@@ -246,7 +247,24 @@ def test_short_lines_go_if_their_words_repeat(spark):
     rows = [(1, "Menu\n\nHome page\nRead more here\nMenu"), (2, " Home\tpage \nHome\npage Home\n \nRead more here now"),
             (3, "Read more here now\nRead more here\none two three four five\none two three four"), (4, "Home")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
-    assert by_id(found, "n_lines", "removed_lines") == {1: (4, [4]), 2: (4, [0]), 3: (4, [0, 1]), 4: (1, [0])}
+    assert by_id(found, "n_lines", "removed_lines") == {1: (4, [4]), 2: (4, [0, 2]), 3: (4, [0, 1, 3]), 4: (1, [0])}
+
+
+def test_lines_that_differ_in_one_word_match(spark):
+    # Made-up lines; id 3 repeats with another text, and only its second line comes again.
+    notice = "All rights reserved by the authors of this made up page since {} and for all time to come"
+    rows = [(1, notice.format(2019)), (2, "x\n" + notice.format(2024)), (3, "plain text here\nfirst of three"),
+            (3, "other\nsome words that nobody else has"), (5, "a\nsome words that nobody else has"), (None, "a")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted((r.doc_id, r.n_lines, r.removed_lines) for r in found.collect()) == [
+        (1, 1, []), (2, 2, [1]), (3, 4, []), (3, 4, []), (5, 2, [1])]
+
+
+def test_lines_of_real_documents(spark):
+    table = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
+    found = by_id(line_dedup.repeated_lines(table), "removed_lines")
+    want = brute.removed_lines({r.doc_id: r.text for r in table.select("doc_id", "text").collect()})
+    assert {d: r for d, (r,) in found.items()} == want
 
 
 def test_pieces_equal_the_library(docs, texts, nothing):
