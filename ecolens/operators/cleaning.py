@@ -9,8 +9,8 @@ A raw line is one JSON event. Parsing uses a declared envelope schema
 3. it is a ``PushEvent`` whose ``payload.commits`` is missing, null or empty;
 4. ``repo`` is missing or null, or has no ``name`` key (an explicit null name is kept).
 
-Everything is column expressions over the parsed envelope, evaluated inside
-whole-stage code generation; no per-row Python runs.
+These rules are column expressions over the parsed envelope, evaluated inside whole-stage
+code generation. Only events that are passed on as JSON text are edited in Python tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from ecolens import schemas
 from ecolens.functions import columns as C
+from ecolens.functions import json_text
+from ecolens.session import ship_package
 
 CLEAN_COLUMNS = ["file_path", "line_no", "id", "event_type", "actor_id", "actor_login",
                  "gravatar_id", "repo_id", "repo_name", "org_id", "created_at", "payload"]
@@ -157,69 +159,27 @@ def file_audit(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
         .when(F.col("kept") == 0, "no valid data").otherwise("ok").alias("status"))
 
 
-def cleaned_records(lines: DataFrame) -> DataFrame:
-    """Kept lines as ``(file_path, line_no, id, event)``: the event envelope with
-    ``actor_login`` and ``repo_name`` lifted to the top and an empty
-    ``gravatar_id`` removed (null fields are omitted when written as JSON)."""
-    e = F.col("e")
-    actor = e["actor"].withField(
-        "gravatar_id", F.when(e["actor"]["gravatar_id"] != "", e["actor"]["gravatar_id"]))
-    event = F.struct(
-        e["id"].alias("id"), e["type"].alias("type"), actor.alias("actor"),
-        F.struct(_bigint(e["repo"]["id"]).alias("id"), e["repo"]["name"].alias("name"),
-                 e["repo"]["url"].alias("url")).alias("repo"),
-        F.try_parse_json(e["payload"]).alias("payload"), e["public"].alias("public"),
-        e["created_at"].alias("created_at"), e["org"].alias("org"),
-        e["actor"]["login"].alias("actor_login"), e["repo"]["name"].alias("repo_name"))
-    return (parse_lines(lines).where(keep_rule())
-            .select("file_path", "line_no", _bigint(e["id"]).alias("id"), event.alias("event")))
-
-
-_FIELDS = "map<string,variant>"
-
-
-def _json_kind(value: Column) -> Column:
-    """The JSON kind of a variant: array, boolean, null, number, object or string."""
-    kind = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return (F.when(kind == "void", "null")
-            .when(kind.isin("array", "boolean", "object", "string"), kind).otherwise("number"))
-
-
 def whole_events(lines: DataFrame) -> DataFrame:
-    """Kept lines as ``(file_path, event)``, where ``event`` is JSON text with every key of the line.
+    """Kept lines as ``(file_path, event)``, where ``event`` is the JSON text of the line.
 
-    ``actor_login`` and ``repo_name`` are added at the top, and an empty or null
-    ``gravatar_id`` of the actor is removed.
+    ``actor_login`` and ``repo_name`` are added at its top, and an empty or null ``gravatar_id``
+    of the actor is removed. All other keys, repeated ones too, and values keep their text.
     """
-    e = F.col("fields")
-    idle = lambda k, v: (k == "gravatar_id") & (
-        F.is_variant_null(v) | F.coalesce(F.try_variant_get(v, "$", "string") == "", F.lit(False)))
-    actor = F.map_filter(e["actor"].cast(_FIELDS), lambda k, v: ~idle(k, v))
-    added = F.create_map(F.lit("actor_login"), F.variant_get(e["actor"], "$.login", "variant"),
-                         F.lit("repo_name"), F.variant_get(e["repo"], "$.name", "variant"),
-                         F.lit("actor"), F.to_variant_object(actor))
-    others = F.map_filter(e, lambda k, v: ~k.isin("actor_login", "repo_name", "actor"))
-    return (parse_lines(lines).where(keep_rule())
-            .select("file_path", F.from_json("line", _FIELDS).alias("fields"))
-            .select("file_path", F.to_json(F.map_concat(added, others)).alias("event")))
+    ship_package(lines.sparkSession)
+    return (parse_lines(lines).where(keep_rule()).select("file_path", "line")
+            .mapInArrow(json_text.clean_batches, "file_path string, event string"))
 
 
 def event_fields(events: DataFrame, event: str = "event") -> DataFrame:
     """Which fields JSON events hold, by event type, at their top and one level below.
 
-    One row per ``(event_type, parent, field)`` with the number of events, of null
-    values, and the JSON kinds of the values.
+    One row per ``(event_type, parent, field)`` with the number of events, of events where the
+    value is null, and the JSON kinds of the values.
     """
-    entry = lambda parent, e: F.struct(parent.alias("parent"), e["key"].alias("field"),
-                                       _json_kind(e["value"]).alias("kind"))
-    top = F.map_entries("fields")
-    inner = F.flatten(F.transform(
-        F.filter(top, lambda e: _json_kind(e["value"]) == "object"),
-        lambda e: F.transform(F.map_entries(e["value"].cast(_FIELDS)), lambda x: entry(e["key"], x))))
-    kind = F.col("fields")["type"]
-    return (events.select(F.from_json(event, _FIELDS).alias("fields"))
-            .select(F.when(_json_kind(kind) == "string", F.variant_get(kind, "$", "string")).alias("event_type"),
-                    F.inline(F.concat(F.transform(top, lambda e: entry(F.lit(""), e)), inner)))
-            .groupBy("event_type", "parent", "field")
-            .agg(F.count("*").alias("events"), F.count_if(F.col("kind") == "null").alias("nulls"),
-                 F.array_sort(F.collect_set("kind")).alias("kinds")))
+    ship_package(events.sparkSession)
+    counts = events.select(event).mapInArrow(
+        json_text.count_batches,
+        "event_type string, parent string, field string, events bigint, nulls bigint, kinds array<string>")
+    return (counts.groupBy("event_type", "parent", "field")
+            .agg(F.sum("events").alias("events"), F.sum("nulls").alias("nulls"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds")))

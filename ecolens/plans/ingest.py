@@ -58,9 +58,7 @@ def compressed_archive_cleaning(spark: SparkSession, root: str, out: str | None
     and its broken files to ``out/text``.
     """
     out = out or work_dir(spark, "cleaned-archive")
-    events = K.whole_events(archive_text_scan(spark, root, f"{out}/text"))
-    (S.hour_partitions(events).select("year", "month", "day", "hour", F.col("event").alias("value"))
-     .write.mode("overwrite").partitionBy("year", "month", "day", "hour").text(f"{out}/events"))
+    S.cleaned_json_sink(K.whole_events(archive_text_scan(spark, root, f"{out}/text")), f"{out}/events")
     written = spark.read.schema("value string").option("lineSep", "\n").text(f"{out}/events")
     return K.event_fields(written, "value")
 
@@ -121,7 +119,7 @@ def archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
 def cleaned_json_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned events as JSON lines per source hour; returns counts read back per hour."""
     out = out or work_dir(spark, "cleaned")
-    S.cleaned_json_sink(K.cleaned_records(_lines(spark, root)), out)
+    S.cleaned_json_sink(K.whole_events(_lines(spark, root)), out)
     back = spark.read.schema("id string, year int, month int, day int, hour int").json(out)
     hour = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
     return (back.groupBy(hour.alias("source_hour"))

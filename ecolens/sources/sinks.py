@@ -33,17 +33,12 @@ def hour_partitions(df: DataFrame, path_col: str = "file_path") -> DataFrame:
                      F.dayofmonth(h).alias("day"), F.hour(h).alias("hour"))
 
 
-def cleaned_json_sink(cleaned_lines: DataFrame, path: str) -> None:
+def cleaned_json_sink(events: DataFrame, path: str) -> None:
     """Write cleaned events as JSON lines, one folder per source hour.
 
-    ``cleaned_lines`` has ``file_path`` and ``event`` (a struct). Null fields are
-    omitted, so an empty gravatar id never appears, but ``repo_name`` is always
-    there. An hour with no kept event gets no folder.
+    ``events`` has ``file_path`` and the JSON text ``event``. An hour without an event gets no folder.
     """
-    line = F.to_json("event", {"ignoreNullFields": "true"})
-    named = F.when(F.col("event.repo_name").isNotNull(), line).otherwise(
-        F.concat(F.lit('{"repo_name":null,'), F.substring(line, F.lit(2), F.length(line))))
-    (hour_partitions(cleaned_lines).select("year", "month", "day", "hour", named.alias("value"))
+    (hour_partitions(events).select("year", "month", "day", "hour", F.col("event").alias("value"))
      .write.mode("overwrite").partitionBy("year", "month", "day", "hour").text(path))
 
 

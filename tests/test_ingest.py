@@ -175,6 +175,22 @@ def test_whole_events_keep_every_field(spark):
     assert fields["", "n"][3] == ["number"] and ("deep", "x") not in fields and len(fields) == 15
 
 
+def test_cleaning_keeps_repeated_keys_and_long_numbers(spark):
+    # Made-up lines: repeated keys at every level, numbers beyond 64 bits, and one in single quotes.
+    digits = "1234567890" * 5
+    line = ('{"id":"1","type":"WatchEvent","type":"ForkEvent", "actor":{"gravatar_id" : null,"login":"a","x":"gravatar_id",'
+            '"y":{"gravatar_id":""}},"repo":{"name":"r\\u0041","name":"b\\"c"},"payload":{"k":1,"k":' + digits
+            + ',"e":1e400,"d":0.10000000000000000000001},"via":1,"via":null}')
+    lines = spark.createDataFrame([("f", 1, line), ("f", 2, line.replace('"', "'"))], "file_path string, line_no long, line string")
+    written = K.whole_events(lines)
+    assert [r.event for r in written.where("event like '%ForkEvent%'").collect()] == [
+        line.replace(", \"actor", ",\"actor").replace('"gravatar_id" : null,', "")[:-1]
+        + ',"actor_login":"a","repo_name":"b\\"c"}']
+    fields = {(r.parent, r.field): (r.event_type, r.events, r.nulls, r.kinds) for r in K.event_fields(written).collect()}
+    assert fields["", "via"] == ("ForkEvent", 1, 1, ["null", "number"])
+    assert fields["payload", "k"] == ("ForkEvent", 1, 0, ["number"]) and fields["payload", "e"][3] == ["number"]
+
+
 def test_bulk_load_matches_columns_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("actor_id,repo_id\n1,2\n")
     (tmp_path / "b.csv").write_text("repo_id,event_type,actor_id\n2,PushEvent,1\n")
