@@ -1,11 +1,9 @@
 """Merging newly ingested archive data into the warehouse tables.
 
-Tables live as Parquet folders. Merges are written so that running them
-twice gives the same table: dimensions are full outer joins keyed by id,
-and the event table is rewritten only in the months that new events touch
-(dynamic partition overwrite), keeping the stored row for every known id.
-Before a table is overwritten its new content is checkpointed, which cuts
-the lineage back to the files being replaced.
+Tables change by versions (:mod:`ecolens.sources.versions`), so a merge that stops midway
+leaves them as they were, and one that runs twice gives the same table. Dimensions are full
+outer joins keyed by id. The event table, partitioned by event month, only gains the events
+whose ids it lacks; nothing stored is rewritten.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ecolens import schemas
 from ecolens.functions.columns import ts
-from ecolens.session import cut_lineage
+from ecolens.sources.versions import VersionedTable
 
 
 def upsert_actors(actors: DataFrame, new: DataFrame, load_time: str) -> DataFrame:
@@ -43,39 +41,35 @@ def upsert_repos(repos: DataFrame, new: DataFrame, load_time: str) -> DataFrame:
 
 
 def rewrite_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` (which may read ``path``)."""
-    fixed = cut_lineage(df)
-    fixed.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Replace the table at ``path`` with ``df``, which may read it."""
+    table = VersionedTable(spark, path, df.schema)
+    table.replace(df)
+    return table.read()
 
 
 def with_month(events: DataFrame) -> DataFrame:
     return events.withColumn("event_month", F.date_format("created_at", "yyyy-MM"))
 
 
+def event_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The event table at ``path``, partitioned by event month (``event_month``)."""
+    return VersionedTable(spark, path, schemas.REPO_EVENTS, "event_month")
+
+
 def write_events(events: DataFrame, path: str) -> None:
-    """Write an event table partitioned by event month (``event_month``)."""
-    with_month(events).write.mode("overwrite").partitionBy("event_month").parquet(path)
+    """Make ``events`` the content of the event table at ``path``."""
+    event_table(events.sparkSession, path).replace(with_month(events))
 
 
 def read_events(spark: SparkSession, path: str, keep_month: bool = False) -> DataFrame:
     """The event table at ``path``; ``keep_month`` keeps the partition column so
     that time-window filters also prune months."""
     cols = schemas.EVENT_COLUMNS + (["event_month"] if keep_month else [])
-    return spark.read.parquet(path).select(*cols)
+    return event_table(spark, path).read().select(*cols)
 
 
 def merge_events(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
-    """Upsert ``new`` events into the month-partitioned table at ``path``.
-
-    Ids already stored keep their stored row. Only months that receive a new
-    id are rewritten; the rest of the table is untouched.
-    """
-    stored = spark.read.parquet(path)
-    fresh = with_month(new.join(stored.select("id"), "id", "left_anti").dropDuplicates(["id"]))
-    touched = fresh.select("event_month").distinct()
-    keep = stored.join(touched, stored["event_month"].eqNullSafe(touched["event_month"]), "left_semi")
-    merged = cut_lineage(keep.unionByName(fresh.select(*keep.columns)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_month").parquet(path))
+    """Add the ``new`` events whose ids the event table at ``path`` lacks."""
+    table = event_table(spark, path)
+    table.change(with_month(new.join(table.read().select("id"), "id", "left_anti").dropDuplicates(["id"])))
     return read_events(spark, path)
