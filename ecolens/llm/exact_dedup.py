@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecolens.llm.text import SPACES
+from ecolens.llm.text import SPACES, unused
 from ecolens.session import materialize
 
 
@@ -37,7 +37,7 @@ def _row_key(digest: str | Column, doc: str) -> Column:
 
 
 class DigestIndex:
-    """The texts kept so far: ``digest`` and the id of the document that was kept.
+    """The texts kept so far: ``digest``, the id of the document that was kept, and its ``batch``.
 
     ``path`` is the folder of the index, in storage that all executors reach. An
     existing index there is opened with its number of buckets, which must not change.
@@ -47,18 +47,24 @@ class DigestIndex:
         self.spark, self.path, self.buckets = spark, path, buckets
         self.table = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(f"""
-            CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT) USING parquet
+            CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet
             CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS
             LOCATION '{path}'""")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def _unknown(self, groups: DataFrame) -> DataFrame:
-        return groups.join(self.read().hint("merge"), "digest", "left_anti")
+    def close(self) -> None:
+        """Forget the name of the index in the session's catalog; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
-    def _store(self, fresh: DataFrame) -> None:
-        (fresh.select("digest", F.col("first_id").alias("keep_id"))
+    def _unknown(self, groups: DataFrame, batch: str | None = None) -> DataFrame:
+        """The groups that the index lacks, or has from ``batch`` alone."""
+        known = self.read() if batch is None else self.read().where(F.col("batch") != batch)
+        return groups.join(known.hint("merge"), "digest", "left_anti")
+
+    def _store(self, fresh: DataFrame, batch: str = "") -> None:
+        (fresh.select("digest", F.col("first_id").alias("keep_id"), F.lit(batch).alias("batch"))
          .repartition(self.buckets, "digest")
          .write.mode("append").insertInto(self.table))
         self.spark.catalog.refreshTable(self.table)
@@ -83,16 +89,21 @@ class DigestIndex:
                 .select(F.col("doc").alias(id_col), "digest", "keep_id", "group_size",
                         F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept")))
 
-    def new_documents(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def new_documents(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      batch: str | None = None) -> DataFrame:
         """Add a batch and return one row for each text that the index did not know.
 
+        A job that may fail after this step should name its ``batch``: if it adds the batch again,
+        it gets the same texts again.
+
         Of equal texts the row with the smallest id stays, and one without an id only if none
         has an id. If that id repeats with the same text, any one of its rows stays.
         """
         rows = docs.select(F.col(id_col).cast("bigint").alias("doc"), _digest(text_col).alias("digest"))
-        fresh = materialize(self._unknown(_groups(rows)), "new-digests")
-        self._store(fresh)
-        chosen = fresh.select(_row_key("digest", "first_id").alias("chosen_row"))
-        return (docs.withColumn("row_key", _row_key(_digest(text_col), id_col))
-                .join(chosen, F.col("row_key") == F.col("chosen_row"), "left_semi")
-                .dropDuplicates(["row_key"]).select(*docs.columns))
+        fresh = materialize(self._unknown(_groups(rows), batch), "new-digests")
+        self._store(fresh if batch is None else self._unknown(fresh), batch or "")
+        key, chosen_key = unused(docs, "row_key"), unused(docs, "chosen_row")
+        chosen = fresh.select(_row_key("digest", "first_id").alias(chosen_key))
+        return (docs.withColumn(key, _row_key(_digest(text_col), id_col))
+                .join(chosen, F.col(key) == F.col(chosen_key), "left_semi")
+                .dropDuplicates([key]).select(*docs.columns))

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecolens.llm.text import jaccard, small_batches, with_block_pairs, word_hashes
+from ecolens.llm.text import jaccard, likely_members, small_batches, with_block_pairs, word_hashes
 from ecolens.session import materialize
 
 GROUPS = 1 << 16        # groups of words that are counted together
@@ -64,9 +64,10 @@ def group_counts(texts: DataFrame) -> np.ndarray:
     def run(batches):
         counts = np.zeros(GROUPS, np.int64)
         for batch in batches:
-            found = LineWords(batch.column("text"))
-            times = np.bincount(found.word, minlength=len(found.hashes))
-            np.add.at(counts, (found.hashes % np.uint64(GROUPS)).astype(np.int64), times)
+            words = pc.ascii_split_whitespace(batch.column("text")).values.dictionary_encode()
+            hashes = word_hashes(words.dictionary.cast(pa.binary()).to_pylist())
+            times = np.bincount(words.indices.to_numpy(), minlength=len(hashes))
+            counts += np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), times, GROUPS).astype(np.int64)
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["place", "n"])
 
@@ -189,13 +190,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = (partners.withColumn("held", F.count("*").over(holding))
              .withColumn("members", F.bit_xor(F.xxhash64("id")).over(holding))
              .select(F.xxhash64("held", "members").alias("part"), "id").distinct())  # equal lists count once
-    firsts = sets.select(F.col("id").alias("found"), "set_a", "first.*")
-    wanted = (firsts.join(partners.select("id").distinct(), F.col("found") == F.col("id"))
-              .groupBy(F.col("doc").alias("holder")).agg(F.collect_list(F.struct("found", "set_a", "line")).alias("wanted")))
-    held = (texts.join(wanted, F.col("doc") == F.col("holder"))
-            .select("doc", F.split("text", "\n").alias("parts"), F.inline("wanted"))
-            .select("found", "set_a", "doc", "line", F.get("parts", "line").cast("binary").alias("text"))
-            .where("text is not null"))
+    wanted = (sets.select(F.col("id").alias("found"), "set_a", "first.*")
+              .join(partners.select("id").distinct(), F.col("found") == F.col("id"), "left_semi"))
+    place = F.xxhash64("doc", "line")
+    held = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("place", place)
+    held = (likely_members(held, "place", wanted.select(place.alias("wanted")), "wanted")
+            .join(wanted, ["doc", "line"]).select("found", "set_a", "doc", "line", F.col("text").cast("binary").alias("text")))
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = (with_block_pairs(lists, "part", "id", block).join(held, F.col("id") == F.col("found"))
             .withColumn("task", F.pmod(F.xxhash64("part", "block_a", "block_b"), F.lit(tasks)))

@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecolens.llm.text import SPACES
+from ecolens.llm.text import SPACES, unused
 from ecolens.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
+FEW_SOURCES = 10_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -117,6 +118,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     last = (placed.where("not extra and size > 0").join(gaps, "of").where("size < 2 * gap")
             .groupBy("of").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "doc")).alias("best"))
             .select("of", F.col("best.doc").alias("last")))
+    # Few sources are sent to the tasks; documents then stay where they are, however large a source is.
+    last = F.broadcast(last) if sums.select("of").distinct().count() <= FEW_SOURCES else last
     once_more = F.col("extra") | (F.coalesce(F.col("doc") == F.col("last"), F.lit(False)) & (F.col("size") > 0))
     return (placed.join(last, "of", "left")
             .select(F.col("doc").alias(id_col), "size", "source_size", "target",
@@ -124,16 +127,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The mix itself: each document as many times as it is taken, columns unchanged.
+    """The mix itself: each document as many times as it is taken, all columns unchanged.
 
     Documents without an id are told apart by their source and text.
     """
     # A null in a struct leaves its hash as it is, so documents with an id keep their sampling keys.
     text, source = settings.get("text_col", "text"), settings.get("source_col", "source")
-    named = docs.withColumn("mixed_id", F.struct(
+    key, taken_key, epochs, epoch = (unused(docs, c) for c in ("mixed_id", "taken_id", "taken_epochs", "taken_epoch"))
+    named = docs.withColumn(key, F.struct(
         F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.xxhash64(source, text)).alias("content")))
-    taken = (mix_sources(named, "mixed_id", **settings).groupBy(F.col("mixed_id").alias("taken_id"))
-             .agg(F.max("epochs").alias("taken_epochs")).where("taken_epochs > 0"))
-    return (named.join(taken, F.col("mixed_id") == F.col("taken_id"))
-            .withColumn("taken_epoch", F.explode(F.sequence(F.lit(1), "taken_epochs")))
+    taken = (mix_sources(named, key, **settings).groupBy(F.col(key).alias(taken_key))
+             .agg(F.max("epochs").alias(epochs)).where(F.col(epochs) > 0))
+    return (named.join(taken, F.col(key) == F.col(taken_key))
+            .withColumn(epoch, F.explode(F.sequence(F.lit(1), epochs)))
             .select(*docs.columns))

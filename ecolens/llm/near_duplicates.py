@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecolens.llm.text import jaccard, likely_members, shingles, small_batches, utf8, with_block_pairs
+from ecolens.llm.text import jaccard, likely_members, shingles, small_batches, unused, utf8, with_block_pairs
 from ecolens.operators.graph_algorithms import connected_components
 from ecolens.session import materialize
 
@@ -200,9 +200,18 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      **settings) -> DataFrame:
     """The documents, without all but the smallest id of each near-duplicate class.
 
-    The columns and rows of ``docs`` are otherwise unchanged; rows without an id stay.
+    Where an id repeats with different texts, each text counts as a document of its own, and any
+    one of its class stays. The columns and rows of ``docs`` are otherwise unchanged; rows
+    without an id stay.
     """
-    links = near_duplicate_links(docs, id_col, text_col, **settings)
-    dropped = (links.where(F.col(id_col) != F.col("class_id"))
-               .select(F.col(id_col).cast(docs.schema[id_col].dataType)).distinct())
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    content = F.xxhash64(text_col)
+    repeated = materialize(docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("repeated"))
+                           .agg((F.min(content) != F.max(content)).alias("differs")).where("differs"), "repeated-ids")
+    repeated = repeated.select(F.col("repeated").alias(unused(docs, "repeated")))
+    row, [again] = unused(docs, "row_id"), repeated.columns
+    named = docs.join(repeated, F.col(id_col) == F.col(again), "left").withColumn(
+        row, F.when(F.col(again).isNull(), F.col(id_col).cast("bigint")).otherwise(F.xxhash64(id_col, text_col)))
+    links = near_duplicate_links(named, row, text_col, **settings)
+    gone = unused(named, "gone")
+    dropped = links.where(F.col(row) != F.col("class_id")).select(F.col(row).alias(gone)).distinct()
+    return named.join(dropped, F.col(row) == F.col(gone), "left_anti").select(*docs.columns)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,16 +118,20 @@ def score_documents(docs: DataFrame, model: QualityModel, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"doc": pdf["doc"], "score": [shared.value.score(t) for t in pdf["text"]]})
+        for batch in batches:
+            scores = [float(shared.value.score(t)) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(scores, pa.float64())], ["doc", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (small_batches(docs).select(F.col(id_col).alias("doc"), utf8(text_col).alias("text"))
-            .mapInPandas(run, f"doc {kind}, score double").withColumnRenamed("doc", id_col))
+            .mapInArrow(run, f"doc {kind}, score double").withColumnRenamed("doc", id_col))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns.
+
+    Null and empty texts score as the bias says.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")

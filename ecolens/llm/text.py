@@ -32,6 +32,14 @@ def small_batches(df: DataFrame, max_bytes: str = "4m") -> DataFrame:
     return df
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` does not have."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def utf8(text: str | Column) -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

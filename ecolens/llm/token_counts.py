@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,12 +117,12 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
 
     def run(batches):
         counter = worker_counter(shared.value)
-        for pdf in batches:
-            rows = []
-            for doc, text in zip(pdf["doc"], pdf["text"]):
-                rows.append((doc, len(text.split()), counter.text_count(text.decode())))
-            yield pd.DataFrame(rows, columns=["doc", "n_words", "n_tokens"])
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), pa.array([len(t.split()) for t in texts], pa.int64()),
+                 pa.array([counter.text_count(t.decode()) for t in texts], pa.int64())], ["doc", "n_words", "n_tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (small_batches(docs).select(F.col(id_col).alias("doc"), utf8(text_col).alias("text"))
-            .mapInPandas(run, f"doc {kind}, n_words bigint, n_tokens bigint").withColumnRenamed("doc", id_col))
+            .mapInArrow(run, f"doc {kind}, n_words bigint, n_tokens bigint").withColumnRenamed("doc", id_col))

@@ -291,3 +291,41 @@ def test_codec_on_random_text():
     for n in range(1, 130):
         assert codec.encode(" " * n + "x").tolist() == library.encode(" " * n + "x"), n
         assert codec.encode("x" + " " * n).tolist() == library.encode("x" + " " * n), n
+
+
+def test_large_ids_beside_a_missing_one_stay_exact(spark):
+    ids = [2 ** 60 + 1, None, 2 ** 60 + 2]
+    rows = spark.createDataFrame([(i, "some words") for i in ids], "doc_id bigint, text string").coalesce(1)
+    path = work_dir(spark, "token-files-test")
+    token_files.write_token_files(rows, path, f"{TOKENIZERS}/word_bpe_49k.json", 2, files=1)
+    model = quality_classifier.QualityModel(np.zeros((1 << 18) + 1, np.float32), 18)
+    for found in (token_files.read_token_files(spark, path), quality_classifier.score_documents(rows, model),
+                  token_counts.count_tokens(rows, token_counts.piece_vocabulary(PIECES))):
+        assert {r.doc_id for r in found.collect()} == set(ids)
+
+
+def test_no_text_is_lost_where_ids_repeat(spark):
+    a, b = "one two three four five six seven eight", "quite another text of some words that nobody else has"
+    rows = [(1, a, "x"), (2, b, "y"), (2, a, "z"), (None, a, "w")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, row_id string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert (2, b, "y") in kept and (None, a, "w") in kept and len(kept) == 3
+
+
+def test_a_batch_that_is_added_again_returns_the_same_texts(spark):
+    index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index-test"), buckets=4)
+    batch = lambda *texts: spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)],
+                                                 "doc_id int, text string, row_key string")
+    new = lambda docs, name: sorted((r.text, r.row_key) for r in index.new_documents(docs, batch=name).collect())
+    assert new(batch("a", "b", "a"), "first") == [("a", "own"), ("b", "own")]
+    assert new(batch("b", "c"), "second") == [("c", "own")]
+    assert new(batch("a", "b", "a"), "first") == [("a", "own"), ("b", "own")]
+    assert new(batch("b", "c"), "second") == [("c", "own")] and index.read().count() == 3
+    index.close()
+
+
+def test_the_mix_keeps_columns_with_its_own_names(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", -1, "m") for i in range(9)],
+                                 "doc_id int, text string, source string, taken_epoch int, mixed_id string")
+    found = mixing.mixed_documents(docs).collect()
+    assert len(found) == 9 and {(r.taken_epoch, r.mixed_id) for r in found} == {(-1, "m")}
