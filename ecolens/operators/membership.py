@@ -6,8 +6,7 @@ empty ``branch`` marks a root ecosystem and a non-empty one a sub-ecosystem.
 Older rows hold a plain array of names. Names compare exactly.
 
 The requested list of ecosystems is a small DataFrame with a ``name``
-column (normally the ``ecosystems`` dimension itself, a fixed-size table), so
-it is broadcast to the joins.
+column, normally the ``ecosystems`` dimension itself.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ def ecosystem_repos(repos: DataFrame, names: DataFrame) -> DataFrame:
     keys = F.coalesce(F.map_keys(C.mark_map()), C.mark_array())
     pairs = (repos.where(F.col("repo_id").isNotNull())
              .select("repo_id", F.explode(keys).alias("ecosystem_name")))
-    return (pairs.join(F.broadcast(names.withColumnRenamed("name", "ecosystem_name")),
+    return (pairs.join(names.withColumnRenamed("name", "ecosystem_name"),
                        "ecosystem_name", "left_semi")
             .select("ecosystem_name", "repo_id").distinct())
 
@@ -51,7 +50,7 @@ def root_ecosystems(repos: DataFrame, names: DataFrame) -> DataFrame:
                   .select("repo_id", "repo_name", C.root_names().alias("eco_names"))
                   .where(F.size("eco_names") > 0))
     listed = (with_roots.select("repo_id", F.explode("eco_names").alias("name"))
-              .join(F.broadcast(names), "name", "left_semi")
+              .join(names, "name", "left_semi")
               .select("repo_id").distinct())
     return (with_roots.join(listed, "repo_id", "left_semi")
             .select("repo_id", "repo_name", "eco_names",
@@ -62,7 +61,7 @@ def listed_roots(roots: DataFrame, names: DataFrame) -> DataFrame:
     """One row per (listed root ecosystem, repo) of :func:`root_ecosystems`."""
     return (roots.select("repo_id", "repo_name", "eco_count",
                          F.explode("eco_names").alias("eco_name"))
-            .join(F.broadcast(names.withColumnRenamed("name", "eco_name")),
+            .join(names.withColumnRenamed("name", "eco_name"),
                   "eco_name", "left_semi"))
 
 
@@ -73,7 +72,7 @@ def selected_ecosystems(repos: DataFrame, names: DataFrame) -> DataFrame:
     """
     exploded = (repos.where(F.col("repo_id").isNotNull())
                 .select("repo_id", "repo_name", F.explode(C.mark_keys()).alias("name"))
-                .join(F.broadcast(names), "name", "left_semi"))
+                .join(names, "name", "left_semi"))
     return (exploded.groupBy("repo_id", "repo_name")
             .agg(F.array_sort(F.collect_set("name")).alias("eco_names"))
             .select("repo_id", "repo_name", "eco_names",

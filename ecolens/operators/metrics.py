@@ -45,11 +45,10 @@ def bot_ids(bot_list: DataFrame) -> DataFrame:
 def exclude_bots(events: DataFrame, bot_list: DataFrame) -> DataFrame:
     """Events whose actor is not on the bot id list; a null actor is kept.
 
-    The bot list is a fixed-size dimension, so it is broadcast and the event
-    side is never shuffled.
+    A list under the broadcast threshold is sent to the tasks, and the event side is
+    not shuffled.
     """
-    return events.join(F.broadcast(bot_ids(bot_list)), "actor_id", "left_anti") \
-        .select(*events.columns)
+    return events.join(bot_ids(bot_list), "actor_id", "left_anti").select(*events.columns)
 
 
 def exclude_bots_by_login(events: DataFrame, marker: str = C.BOT_LOGIN_MARKER) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ecolens.operators import abuse
-from ecolens.session import work_dir
 from ecolens.sources.tables import Warehouse
 
 
@@ -13,8 +12,7 @@ def abnormal_event_classifier(spark: SparkSession, root: str,
                               model_path: str | None = None) -> DataFrame:
     """Learn the abnormal flag from training ids and score the held-out ids.
 
-    The fitted pipeline is saved at ``model_path`` (default: a new folder
-    under the shared checkpoint folder) for scoring new events.
+    The whole model is saved at ``model_path`` (default: a new folder under the shared
+    checkpoint folder); ``ecolens.operators.abuse.score_events`` scores new events with it.
     """
-    path = model_path or work_dir(spark, "abuse-model")
-    return abuse.abnormal_event_classifier(Warehouse(spark, root).repo_events, path)
+    return abuse.abnormal_event_classifier(Warehouse(spark, root).repo_events, model_path)

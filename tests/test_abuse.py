@@ -38,3 +38,17 @@ def test_held_out_labels_are_never_read(spark):
     a = {r.id: r.abnormal_score for r in abuse.abnormal_event_classifier(ev).collect()}
     b = {r.id: r.abnormal_score for r in abuse.abnormal_event_classifier(flipped).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_a_saved_model_scores_new_events_by_itself(spark, tmp_path):
+    # Made-up accounts: those up to 3 only star, and reviewers flagged them.
+    day = F.to_timestamp(F.concat(F.lit("2024-01-0"), (1 + F.col("id") % 9).cast("string")))
+    events = spark.range(1, 600).select(
+        "id", (1 + F.col("id") % 11).alias("actor_id"), (F.col("id") % 17).alias("repo_id"),
+        F.when(F.col("id") % 11 < 3, "WatchEvent").otherwise("PushEvent").alias("event_type"),
+        (F.col("id") % 11 < 3).cast("int").alias("abnormal"), day.alias("created_at"))
+    abuse.train_model(events, events, str(tmp_path / "model"))
+    new = spark.createDataFrame([(1001, 1, 5, "WatchEvent"), (1002, 9, 5, "PushEvent"), (1003, None, 99, None)],
+                                "id long, actor_id long, repo_id long, event_type string")
+    found = {r.id: r.abnormal_score for r in abuse.score_events(new, str(tmp_path / "model")).collect()}
+    assert found[1001] > 0.9 > 0.1 > found[1002] and 0 <= found[1003] <= 1

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from helpers import data_root, duck, same_rows
+from pyspark.sql import functions as F
 
+from ecolens.operators import ecosystems as E
 from ecolens.plans import ecosystems as P
 from ecolens.plans import ecosystems_sql as S
 from ecolens.plans import ranking as R
@@ -84,3 +86,14 @@ def test_only_objects_with_an_empty_branch_are_roots(spark):
     from ecolens.functions.columns import root_names
     df = spark.createDataFrame([(marks,), (marks + " x",), (None,)], "upstream_marks string")
     assert [r[0] for r in df.select(root_names()).collect()] == [["A"], None, None]
+
+
+def test_stored_activity_serves_a_later_date(spark):
+    # One made-up developer, active in 2021: three years later no longer.
+    rows = [(1, 1, "PullRequestEvent", "2021-05-01"), (1, 1, "PushEvent", "2021-06-01")]
+    events = spark.createDataFrame(rows, "repo_id long, actor_id long, event_type string, day string").withColumn(
+        "created_at", F.to_timestamp("day"))
+    repos = spark.createDataFrame([(1, "Eco")], "repo_id long, ecosystem_name string")
+    pairs = E.repo_actor_activity(events)
+    active = lambda day: E.actor_activity(pairs, repos, day).first()["active"]
+    assert active("2024-01-01 00:00:00") and not active("2024-05-15 00:00:00")
