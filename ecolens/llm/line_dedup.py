@@ -28,6 +28,7 @@ from ecolens.llm.text import jaccard, likely_members, small_batches, with_block_
 from ecolens.session import materialize
 
 GROUPS = 1 << 16        # groups of words that are counted together
+FEW_LINES = 16          # lines that are compared one by one; more are compared as a matrix
 LINES = ("doc bigint, line int, set_a bigint, set_b bigint, "
          "words struct<n: int, bits_a: bigint, bits_b: bigint, prefix: array<int>>")
 
@@ -91,14 +92,15 @@ def described(texts: pa.Array, counts: np.ndarray, threshold: float) -> tuple[np
     rank[rarity] = np.arange(len(rarity))
     keys = np.sort(found.line << 32 | rank[found.word])
     keys = keys[np.diff(keys, prepend=-1) != 0]
-    line, hashes = keys >> 32, found.hashes[rarity][keys & 0xFFFFFFFF]
+    line, place = keys >> 32, rarity[keys & 0xFFFFFFFF]
+    hashes = found.hashes[place]
     starts = np.flatnonzero(np.diff(line, prepend=-1))
     if not len(starts):
         return (starts,) * 8
     sizes, line = np.diff(np.append(starts, len(keys))), line[starts]
     bits = np.uint64(1) << (hashes >> np.uint64(40)) % np.uint64(64)
     upper = (hashes >> np.uint64(50)) % np.uint64(2) == 1
-    sets = [np.add.reduceat(mixed(hashes, seed), starts).view(np.int64) for seed in (1, 2)]
+    sets = [np.add.reduceat(mixed(found.hashes, seed)[place], starts).view(np.int64) for seed in (1, 2)]
     marks = [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), starts).view(np.int64) for half in (upper, ~upper)]
     few = prefix_sizes(sizes, threshold)
     first = np.arange(len(keys)) - np.repeat(starts, sizes) < np.repeat(few, sizes)
@@ -137,27 +139,40 @@ def _partners(threshold: float) -> Column:
             & (differing <= both * ((1 - threshold) / (1 + threshold)) + 1e-9))
 
 
+def _similar(a: set, b: set, threshold: float) -> bool:
+    if min(len(a), len(b)) < threshold * max(len(a), len(b)) - 1e-9:
+        return False
+    both = len(a & b)
+    return both / (len(a) + len(b) - both) >= threshold
+
+
 def _verify(threshold: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.unique(word_hashes(t.split())) for t in pdf["text"]]
-        # Where an id repeats, only one of its texts has the line that is meant.
-        meant = [mixed(s, 1).sum().view(np.int64) == a for s, a in zip(sets, pdf["set_a"])]
-        pdf = (pdf.assign(words=sets)[meant].drop_duplicates(["part", "block_a", "block_b", "id"])
-               .sort_values(["part", "block_a", "block_b", "doc", "line"], ignore_index=True))
-        sets = pdf["words"].tolist()
-        all_sizes, blocks = np.array([len(s) for s in sets]), pdf["block"].to_numpy()
+        keys = ["part", "block_a", "block_b"]
+        # Where a document's id repeats, only one of its texts has the line that is meant.
+        several = pdf.duplicated([*keys, "id"], keep=False).to_numpy()
+        if several.any():
+            named = [mixed(np.unique(word_hashes(t.split())), 1).sum().view(np.int64) for t in pdf["text"][several]]
+            several[several] = named != pdf["set_a"][several].to_numpy()
+            pdf = pdf[~several].drop_duplicates([*keys, "id"])
+        pdf = pdf.sort_values([*keys, "doc", "line"], ignore_index=True)
+        words, blocks = [set(t.split()) for t in pdf["text"]], pdf["block"].tolist()
         across = (pdf["block_a"] != pdf["block_b"]).to_numpy()
         near = np.zeros(len(pdf), bool)
-        keys = pdf[["part", "block_a", "block_b"]].to_numpy()
-        bounds = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
+        groups = pdf[keys].to_numpy()
+        bounds = np.flatnonzero(np.concatenate([[True], (groups[1:] != groups[:-1]).any(axis=1), [True]])).tolist()
         for a, b in zip(bounds[:-1], bounds[1:]):
-            sizes = all_sizes[a:b]
-            fits = np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes) - 1e-9
-            fits &= np.tri(b - a, k=-1, dtype=bool)
+            if b - a <= FEW_LINES:
+                for i in range(a + 1, b):
+                    near[i] = any(_similar(words[i], words[j], threshold) for j in range(a, i)
+                                  if not across[a] or blocks[i] != blocks[j])
+                continue
+            fits = np.tri(b - a, k=-1, dtype=bool)
             if across[a]:
-                fits &= blocks[a:b, None] != blocks[None, a:b]
-            if fits.any():
-                near[a:b] |= (fits & (jaccard(sets[a:b]) >= threshold)).any(axis=1)
+                block = np.array(blocks[a:b])
+                fits &= block[:, None] != block
+            sets = [np.unique(word_hashes(list(w))) for w in words[a:b]]
+            near[a:b] = (fits & (jaccard(sets) >= threshold)).any(axis=1)
         return pdf.loc[near, ["id"]].drop_duplicates()
     return run
 
