@@ -5,7 +5,8 @@ community detection all follow one pattern: a small per-vertex state
 DataFrame is joined to an edge DataFrame, aggregated per vertex, and
 checkpointed to the shared checkpoint folder every other round to cut
 lineage (checkpointed data survives executor loss). Edge tables are
-written once as Parquet in the same folder. The per-vertex state is small
+written once as Parquet in the same folder, for PageRank bucketed by source,
+so that no round shuffles them. The per-vertex state is small
 next to the edges, so adaptive execution broadcasts it into the edge scan
 when it fits under the broadcast threshold and falls back to a shuffle join
 when it does not. The driver only ever sees one convergence number per
@@ -19,7 +20,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecolens.session import RoundState, cut_lineage, materialize
+from ecolens.session import RoundState, cut_lineage, materialize, materialize_by_key
 
 
 def _parts(df: DataFrame) -> int:
@@ -50,8 +51,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     w = F.col("weight").cast("double") if weighted else F.lit(1.0)
     e = edges.select("src", "dst", w.alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = materialize(e.join(out, "src")
-                        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")), "links")
+    links = materialize_by_key(e.join(out, "src")
+                               .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")), "src", "links")
     verts = cut_lineage(vertices.select(F.col("repo_id")).distinct().repartition(n, "repo_id"))
     base = 1.0 - damping
     state = RoundState()

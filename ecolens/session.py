@@ -112,6 +112,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`materialize`, with the rows bucketed and sorted by ``key``.
+
+    Joins on ``key`` then leave this table where it is and move only the other side.
+    There are as many buckets as shuffle partitions. The catalog holds the table only
+    while it is being opened.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_dir(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    (df.repartition(buckets, key).write.format("parquet").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
+    stored = spark.table(table)
+    stored.schema  # resolves the files before the catalog forgets the table
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 class RoundState:
     """Per-round state of an iterative job.
 

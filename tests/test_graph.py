@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from ecolens.operators import graph as G
 from ecolens.operators import graph_algorithms as A
 from ecolens.plans import graph as P
 from ecolens.plans import graph_sql as S
+from ecolens.session import materialize_by_key
 
 CASES = [
     ("actor_nodes", S.ACTOR_NODES, False),
@@ -73,6 +75,68 @@ def test_co_developed_threshold_is_strict(spark):
     assert [tuple(r) for r in G.co_developed_edges(edges).collect()] == [(1, 2, 11)]
 
 
+@pytest.mark.parametrize("threshold", [0, 1, 3])
+def test_co_developed_edges_count_busy_accounts_in_full(spark, threshold):
+    # Actors 0 and 1 are in every repo, the others in fewer and fewer; repeats and missing ends do not count.
+    members = {repo: {a for a in range(12) if a < 2 or (repo * 7 + a * a) % (a + 1) < 2} for repo in range(15)}
+    rows = [(a, repo) for repo, actors in members.items() for a in actors for _ in range(1 + a % 2)]
+    edges = spark.createDataFrame(rows + [(None, 1), (None, 2), (3, None)], "actor_id long, repo_id long")
+    want = {(a, b, len(members[a] & members[b])) for a in members for b in members
+            if a < b and len(members[a] & members[b]) > threshold}
+    found = [tuple(r) for r in G.co_developed_edges(edges, threshold, block_size=4).collect()]
+    assert set(found) == want and len(found) == len(want) > 0
+
+
+def test_pagerank_rounds_leave_the_edges_in_place(spark):
+    edges = spark.createDataFrame([(i % 9, i % 7, 1.0) for i in range(60)], "src long, dst long, share double")
+    tables = spark.catalog.listTables()
+    links = materialize_by_key(edges, "src", "links")
+    ranks = spark.range(9).withColumnRenamed("id", "src").repartition(3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = links.join(ranks, "src")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 60
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    assert spark.catalog.listTables() == tables
+
+
+def test_pagerank_of_the_whole_graph(spark, sf001):
+    pairs = duck(sf001).sql(S.CO_INTERACTION_EDGES).fetchall()
+    nodes = [n for n, in duck(sf001).sql("SELECT DISTINCT repo_id FROM repos WHERE repo_id IS NOT NULL").fetchall()]
+    out, rank = Counter(src for src, *_ in pairs), dict.fromkeys(nodes, 0.15)
+    for _ in range(20):
+        got = Counter()
+        for src, dst, _weight in pairs:
+            got[dst] += rank[src] / out[src]
+        new = {n: 0.15 + 0.85 * got[n] for n in nodes}
+        change, rank = max(abs(new[n] - rank[n]) for n in nodes), new
+        if change < 1e-7:
+            break
+    same_rows(P.repo_pagerank(spark, sf001).collect(), list(rank.items()))
+
+
+def test_shortest_path_costs_of_the_whole_graph(spark, sf001):
+    links, ends = defaultdict(list), Counter()
+    for src, dst, weight in duck(sf001).sql(S.CO_DEVELOPED_EDGES).fetchall():
+        links[src].append((dst, 1 / weight))
+        ends.update((src, dst))
+    source = min(ends, key=lambda n: (-ends[n], n))
+    cost, queue = {}, [(0.0, source)]
+    while queue:
+        so_far, node = heapq.heappop(queue)
+        if node not in cost:
+            cost[node] = so_far
+            for dst, step in links[node]:
+                heapq.heappush(queue, (so_far + step, dst))
+    del cost[source]
+    assert cost
+    same_rows(P.shortest_path_cost(spark, sf001).collect(), list(cost.items()))
+
+
 def test_pagerank_single_edge(spark):
     verts = spark.createDataFrame([(1,), (2,), (3,)], "repo_id long")
     edges = spark.createDataFrame([(1, 2)], "src long, dst long")
