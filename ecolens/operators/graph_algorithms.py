@@ -203,16 +203,20 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int | None = None
     neighbouring community and moves to the best one; only a hash-chosen
     half of the nodes may move in a round, which prevents the oscillation
     of simultaneous moves, and a round is kept only if modularity rises.
+    The weight between each node and its neighbouring communities is stored,
+    and a round corrects it by the edges of the nodes that moved, so late
+    rounds touch few edges.
+
     A level stops when a round raises modularity by less than ``tol``
     (0.0001, the customary default); with ``max_iter`` or ``max_levels``,
-    reaching that limit first raises :class:`NotConverged`. When a level stops improving, communities are collapsed into nodes
-    (edge weights summed, internal weight kept as a self-loop) and the
-    next level starts. Returns ``(repo_id, community)`` for every vertex,
-    each community labelled by its smallest ``repo_id``; isolated vertices
-    form their own community.
+    reaching that limit first raises :class:`NotConverged`. When a level
+    stops improving, communities are collapsed into nodes (edge weights
+    summed, internal weight kept as a self-loop) and the next level starts.
+    Returns ``(repo_id, community)`` for every vertex, each community
+    labelled by its smallest ``repo_id``; isolated vertices form their own
+    community.
     """
-    n = _parts(edges)
-    adj = materialize(_symmetric(edges, weighted), "adjacency")
+    adj = materialize_by_key(_symmetric(edges, weighted), "j", "adjacency")
     two_m = adj.agg(F.sum("w")).first()[0] or 0.0
     verts = vertices.select("repo_id").distinct()
     mapping = cut_lineage(verts.select("repo_id", F.col("repo_id").alias("node")))
@@ -222,73 +226,81 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int | None = None
     for level in count():
         if level == max_levels:
             raise NotConverged(f"communities still merge after {max_levels} levels")
-        k = adj.groupBy("i").agg(F.sum("w").alias("k"))
-        comm = cut_lineage(k.select(F.col("i").alias("node"), "k",
-                                    F.col("i").alias("comm")).repartition(n, "node"))
+        # At first each node is a community of its own.
+        comm = cut_lineage(adj.groupBy(F.col("j").alias("node")).agg(F.sum("w").alias("k"))
+                           .select("node", "k", F.col("node").alias("comm"), F.col("node").alias("was")))
+        between = adj.where(F.col("i") != F.col("j"))
+        links = between.select("i", F.col("j").alias("comm"), F.col("w").alias("kic"))
         self_w = adj.where(F.col("i") == F.col("j")).agg(F.sum("w")).first()[0] or 0.0
-        state = RoundState()
-        options = state.keep(_options(adj, comm, two_m))
-        q_old = _modularity_of(options, comm, self_w, two_m)
+        q_old = _modularity_of(links, comm, self_w, two_m)
         moved_any = False
         for it in count():
             if it == max_iter:
                 raise NotConverged(f"nodes still move after {max_iter} rounds")
-            proposal = state.keep(_moves(options, comm, seed + 31 * level + it, movers))
-            proposed_options = state.keep(_options(adj, proposal, two_m))
-            q_new = _modularity_of(proposed_options, proposal, self_w, two_m)
+            proposal = cut_lineage(_moves(_options(links, comm, two_m), comm, seed + 31 * level + it, movers))
+            proposed_links = cut_lineage(_relinked(links, between, proposal))
+            q_new = _modularity_of(proposed_links, proposal, self_w, two_m)
             if q_new > q_old + tol:
-                comm, options, q_old, moved_any = proposal, proposed_options, q_new, True
+                comm, links, q_old, moved_any = proposal, proposed_links, q_new, True
             elif it > 0:
                 break
         if not moved_any:
             break
         # Collapse communities into nodes for the next level.
         cmap = comm.select("node", "comm")
-        adj = materialize(
-            adj.join(cmap.select(F.col("node").alias("i"), F.col("comm").alias("ci")), "i")
-            .join(cmap.select(F.col("node").alias("j"), F.col("comm").alias("cj")), "j")
-            .groupBy(F.col("ci").alias("i"), F.col("cj").alias("j")).agg(F.sum("w").alias("w")),
-            "adjacency")
+        adj = materialize_by_key(
+            links.join(cmap.select(F.col("node").alias("i"), F.col("comm").alias("ci")), "i")
+            .select(F.col("ci").alias("i"), F.col("comm").alias("j"), F.col("kic").alias("w"))
+            .unionByName(adj.where(F.col("i") == F.col("j"))
+                         .join(cmap.withColumnRenamed("node", "i"), "i")
+                         .select(F.col("comm").alias("i"), F.col("comm").alias("j"), "w"))
+            .groupBy("i", "j").agg(F.sum("w").alias("w")), "j", "adjacency")
         mapping = cut_lineage(mapping.join(cmap, "node", "left")
                               .select("repo_id", F.coalesce("comm", "node").alias("node")))
     label = mapping.groupBy("node").agg(F.min("repo_id").alias("community"))
     return mapping.join(label, "node").select("repo_id", "community")
 
 
-def _options(adj: DataFrame, comm: DataFrame, two_m: float) -> DataFrame:
-    """Per node and neighbouring (or own) community: the links into it and the
-    modularity gain of joining it, ``g``. One pass over the adjacency."""
+def _relinked(links: DataFrame, between: DataFrame, comm: DataFrame) -> DataFrame:
+    """``links`` after the moves of ``comm``: the edges of each moved node leave its old
+    community and join the new one."""
+    moved = comm.where(F.col("comm") != F.col("was")).select(F.col("node").alias("j"), "comm", "was")
+    change = F.array(F.struct(F.col("was").alias("comm"), (-F.col("w")).alias("kic")),
+                     F.struct(F.col("comm").alias("comm"), F.col("w").alias("kic")))
+    return (links.unionByName(between.join(moved, "j").select("i", F.inline(change)))
+            .groupBy("i", "comm").agg(F.sum("kic").alias("kic")).where(F.col("kic") > 1e-9))
+
+
+def _options(links: DataFrame, comm: DataFrame, two_m: float) -> DataFrame:
+    """Per node and neighbouring (or own) community the modularity gain of joining it, ``g``."""
     own = comm.select(F.col("node").alias("i"), F.col("k").alias("ki"), F.col("comm").alias("own"))
     tot = comm.groupBy("comm").agg(F.sum("k").alias("tot"))
-    links = (adj.where(F.col("i") != F.col("j"))
-             .join(comm.select(F.col("node").alias("j"), "comm"), "j")
-             .groupBy("i", "comm").agg(F.sum("w").alias("kic")))
     stay = own.select("i", F.col("own").alias("comm"), F.lit(0.0).alias("kic"))
     options = (links.unionByName(stay).groupBy("i", "comm").agg(F.sum("kic").alias("kic"))
                .join(own, "i").join(tot, "comm"))
     gain = F.col("kic") - F.col("ki") * (
         F.col("tot") - F.when(F.col("comm") == F.col("own"), F.col("ki")).otherwise(0.0)) / two_m
-    return options.select("i", "comm", "own", "kic", F.round(gain, 12).alias("g"))
+    return options.select("i", "comm", "own", F.round(gain, 12).alias("g"))
 
 
-def _modularity_of(options: DataFrame, comm: DataFrame, self_w: float, two_m: float) -> float:
-    """Modularity of the assignment ``options`` was built from: links inside a
-    node's own community, plus self-loops, minus the squared community degrees."""
-    inside = options.where(F.col("comm") == F.col("own")).agg(F.sum("kic")).first()[0] or 0.0
-    tot = comm.groupBy("comm").agg(F.sum("k").alias("t"))
-    spread = tot.agg(F.sum(F.pow(F.col("t") / two_m, 2))).first()[0] or 0.0
-    return (inside + self_w) / two_m - spread
+def _modularity_of(links: DataFrame, comm: DataFrame, self_w: float, two_m: float) -> float:
+    """Modularity of the assignment ``comm``: links inside a node's own community, plus
+    self-loops, minus the squared community degrees."""
+    inside = (links.join(comm.select(F.col("node").alias("i"), "comm"), ["i", "comm"])
+              .select((F.col("kic") / two_m).alias("part")))
+    spread = (comm.groupBy("comm").agg(F.sum("k").alias("t"))
+              .select((-F.pow(F.col("t") / two_m, 2)).alias("part")))
+    return self_w / two_m + inside.unionByName(spread).agg(F.sum("part")).first()[0]
 
 
 def _moves(options: DataFrame, comm: DataFrame, salt: int, movers: int = 2) -> DataFrame:
     """Each selected node moves to its best community when that beats staying;
-    ties go to the smallest community id."""
-    n = _parts(comm)
+    ties go to the smallest community id. ``was`` is the community before."""
     best = options.groupBy("i").agg(
         F.max(F.struct(F.col("g"), (-F.col("comm")).alias("neg"))).alias("b"),
         F.max(F.when(F.col("comm") == F.col("own"), F.col("g"))).alias("g_own"),
-        F.first("own").alias("own"))
+        F.first("own").alias("was"))
     may_move = (F.pmod(F.xxhash64(F.col("i"), F.lit(salt)), F.lit(movers)) == 0)
-    target = F.when(may_move & (F.col("b.g") > F.col("g_own")), -F.col("b.neg")).otherwise(F.col("own"))
-    moves = best.select(F.col("i").alias("node"), target.alias("comm"))
-    return comm.select("node", "k").join(moves, "node").repartition(n, "node")
+    target = F.when(may_move & (F.col("b.g") > F.col("g_own")), -F.col("b.neg")).otherwise(F.col("was"))
+    moves = best.select(F.col("i").alias("node"), target.alias("comm"), "was")
+    return comm.select("node", "k").join(moves, "node")

@@ -8,7 +8,10 @@ from ecolens.functions.columns import DEFAULT_AS_OF
 from ecolens.operators import bots as B
 from ecolens.operators import ecosystems as E
 from ecolens.operators import explore as X
+from ecolens.operators import history as H
 from ecolens.operators import membership as M
+from ecolens.operators.metrics import exclude_bots
+from ecolens.session import work_dir
 from ecolens.sources.tables import Warehouse
 
 
@@ -115,3 +118,27 @@ def table_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def ecosystem_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Developers who stayed in their ecosystem, moved to another, arrived or left, per quarter."""
+    w, _, eco_repos = _membership(spark, root)
+    return E.ecosystem_migration(w.repo_events, eco_repos)
+
+
+def unmarked_repo_ecosystems(spark: SparkSession, root: str) -> DataFrame:
+    """Ecosystems proposed for each unmarked repo, from where its contributors otherwise work."""
+    w, _, eco_repos = _membership(spark, root)
+    return E.unmarked_repo_ecosystems(exclude_bots(w.repo_events, w.bot_list), w.repos, eco_repos)
+
+
+def name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every name that each actor and repo has carried, with its period."""
+    return H.name_history(Warehouse(spark, root).repo_events)
+
+
+def commit_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every pushed commit once, written as a table at ``out``."""
+    out = out or work_dir(spark, "commits")
+    H.commits(Warehouse(spark, root).repo_events).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -133,3 +133,87 @@ SELECT actor_id, coalesce(listed, false) AS listed, coalesce(marked, false) AS m
 FROM signs FULL JOIN listed USING (actor_id)
 WHERE listed OR marked OR typed
 """
+
+ECOSYSTEM_MIGRATION = _MEMBERS + """,
+activity AS (
+  SELECT e.actor_id, CAST(date_trunc('quarter', e.created_at) AS DATE) AS quarter, m.ecosystem_name,
+    count(DISTINCT e.id) AS events
+  FROM repo_events e JOIN members m ON m.repo_id = e.repo_id
+  WHERE e.actor_id IS NOT NULL AND e.created_at IS NOT NULL GROUP BY ALL
+),
+homes AS (
+  SELECT actor_id, quarter, ecosystem_name AS home FROM activity
+  QUALIFY row_number() OVER (PARTITION BY actor_id, quarter ORDER BY events DESC, ecosystem_name) = 1
+),
+before AS (SELECT actor_id, CAST(quarter + INTERVAL 3 MONTH AS DATE) AS quarter, home FROM homes)
+SELECT quarter, before.home AS from_ecosystem, homes.home AS to_ecosystem, count(*) AS developers
+FROM homes FULL JOIN before USING (actor_id, quarter)
+WHERE quarter IN (SELECT quarter FROM homes) GROUP BY ALL
+"""
+
+UNMARKED_REPO_ECOSYSTEMS = _MEMBERS + """,
+authors AS (
+  SELECT DISTINCT repo_id, actor_id FROM repo_events
+  WHERE repo_id IS NOT NULL AND actor_id IS NOT NULL AND event_type = 'PullRequestEvent'
+    AND CASE WHEN json_valid(payload) THEN payload ->> '$.action' = 'opened'
+      AND payload ->> '$.pull_request.user.type' = 'User' END
+    AND actor_id NOT IN (SELECT actor_id FROM bot_list WHERE actor_id IS NOT NULL)
+),
+joined AS (SELECT DISTINCT ecosystem_name, actor_id FROM authors JOIN members USING (repo_id)),
+overall AS (
+  SELECT ecosystem_name, count(*) / (SELECT count(DISTINCT actor_id) FROM authors) AS part FROM joined GROUP BY ALL
+),
+unmarked AS (
+  SELECT * FROM authors WHERE repo_id IN (SELECT repo_id FROM repos WHERE repo_id IS NOT NULL)
+    AND repo_id NOT IN (SELECT repo_id FROM members)
+),
+sizes AS (SELECT repo_id, count(*) AS contributors FROM unmarked GROUP BY ALL)
+SELECT repo_id, ecosystem_name, contributors, count(*) AS shared, count(*) / contributors AS share,
+  count(*) / contributors / part AS lift
+FROM unmarked JOIN joined USING (actor_id) JOIN sizes USING (repo_id) JOIN overall USING (ecosystem_name)
+GROUP BY repo_id, ecosystem_name, contributors, part
+"""
+
+NAME_HISTORY = """
+WITH told AS (
+  SELECT DISTINCT id, actor_id, actor_login, repo_id, repo_name, created_at FROM repo_events
+  WHERE created_at IS NOT NULL
+),
+names AS (
+  SELECT 'actor' AS kind, actor_id AS entity_id, actor_login AS name, created_at, id FROM told
+  UNION ALL SELECT 'repo', repo_id, repo_name, created_at, id FROM told
+),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, entity_id ORDER BY created_at, id)
+    - row_number() OVER (PARTITION BY kind, entity_id, name ORDER BY created_at, id) AS island
+  FROM names WHERE entity_id <> 0 AND name <> ''
+),
+periods AS (
+  SELECT kind, entity_id, name, min({'t': created_at, 'id': id}) AS start, count(*) AS events
+  FROM islands GROUP BY kind, entity_id, name, island
+)
+SELECT kind, entity_id, CAST(row_number() OVER w AS INT) AS period, name, start.t AS valid_from,
+  lead(start.t) OVER w AS valid_to, events
+FROM periods WINDOW w AS (PARTITION BY kind, entity_id ORDER BY start)
+"""
+
+COMMIT_TABLE = """
+WITH pushes AS (
+  SELECT DISTINCT id, actor_id, repo_id, created_at, CAST(payload AS JSON) -> '$.commits' AS commits FROM repo_events
+  WHERE event_type = 'PushEvent' AND CASE WHEN json_valid(payload) THEN json_type(payload, '$.commits') = 'ARRAY' END
+),
+numbered AS (SELECT *, unnest(range(CAST(json_array_length(commits) AS BIGINT))) AS position FROM pushes),
+elements AS (SELECT *, json_extract(commits, '$[' || position || ']') AS c FROM numbered),
+listed AS (
+  SELECT id, actor_id, repo_id, created_at, position,
+    CASE WHEN json_type(c, '$.sha') = 'VARCHAR' THEN c ->> '$.sha' END AS sha,
+    CASE WHEN json_type(c, '$.author.name') = 'VARCHAR' THEN c ->> '$.author.name' END AS author_name,
+    CASE WHEN json_type(c, '$.author.email') = 'VARCHAR' THEN c ->> '$.author.email' END AS author_email,
+    CASE WHEN json_type(c, '$.message') = 'VARCHAR' THEN c ->> '$.message' END AS message
+  FROM elements
+),
+counts AS (SELECT sha, count(DISTINCT id) AS pushes, count(DISTINCT repo_id) AS repos FROM listed GROUP BY sha)
+SELECT sha, author_name, author_email, message, actor_id, repo_id, created_at AS pushed_at, pushes, repos
+FROM listed JOIN counts USING (sha) WHERE sha <> ''
+QUALIFY row_number() OVER (PARTITION BY sha ORDER BY created_at NULLS LAST, id, position) = 1
+"""

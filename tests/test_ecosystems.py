@@ -21,6 +21,10 @@ CASES = [
     ("ecosystem_top_actors", S.ECOSYSTEM_TOP_ACTORS, True),
     ("ecosystem_retention", S.ECOSYSTEM_RETENTION, False),
     ("bot_list_review", S.BOT_LIST_REVIEW, False),
+    ("ecosystem_migration", S.ECOSYSTEM_MIGRATION, False),
+    ("unmarked_repo_ecosystems", S.UNMARKED_REPO_ECOSYSTEMS, False),
+    ("name_history", S.NAME_HISTORY, False),
+    ("commit_table", S.COMMIT_TABLE, False),
     ("event_type_counts", S.EVENT_TYPE_COUNTS, False),
     ("latest_events", S.LATEST_EVENTS, True),
     ("repo_latest_events", S.REPO_LATEST_EVENTS, True),

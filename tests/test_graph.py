@@ -104,19 +104,24 @@ def test_pagerank_rounds_leave_the_edges_in_place(spark):
     assert spark.catalog.listTables() == tables
 
 
-def test_pagerank_of_the_whole_graph(spark, sf001):
-    pairs = duck(sf001).sql(S.CO_INTERACTION_EDGES).fetchall()
-    nodes = [n for n, in duck(sf001).sql("SELECT DISTINCT repo_id FROM repos WHERE repo_id IS NOT NULL").fetchall()]
-    out, rank = Counter(src for src, *_ in pairs), dict.fromkeys(nodes, 0.15)
+def _ranks(nodes, links):
+    """PageRank by plain loops, with the defaults of the jobs."""
+    out, rank = Counter(src for src, _ in links), dict.fromkeys(nodes, 0.15)
     for _ in range(20):
         got = Counter()
-        for src, dst, _weight in pairs:
+        for src, dst in links:
             got[dst] += rank[src] / out[src]
         new = {n: 0.15 + 0.85 * got[n] for n in nodes}
         change, rank = max(abs(new[n] - rank[n]) for n in nodes), new
         if change < 1e-7:
             break
-    same_rows(P.repo_pagerank(spark, sf001).collect(), list(rank.items()))
+    return rank
+
+
+def test_pagerank_of_the_whole_graph(spark, sf001):
+    links = [pair[:2] for pair in duck(sf001).sql(S.CO_INTERACTION_EDGES).fetchall()]
+    nodes = [n for n, in duck(sf001).sql("SELECT DISTINCT repo_id FROM repos WHERE repo_id IS NOT NULL").fetchall()]
+    same_rows(P.repo_pagerank(spark, sf001).collect(), list(_ranks(nodes, links).items()))
 
 
 def test_shortest_path_costs_of_the_whole_graph(spark, sf001):
@@ -277,3 +282,29 @@ def test_stored_communities_are_as_good_as_moving_one_node_at_a_time(spark, sf00
     assert quality >= 0.95 * _modularity(links, _one_node_at_a_time(nodes, links))
     report = spark.read.parquet(f"{tmp_path}/report").first()
     assert math.isclose(report.modularity, quality) and report.community_count == len(set(label.values()))
+
+
+def test_community_reports_agree_with_the_labels(spark, sf001, monkeypatch):
+    stored = P._communities(spark, sf001)
+    monkeypatch.setattr(P, "_communities", lambda *_args, **_options: stored)
+    label = {r.repo_id: r.community for r in stored[2].collect()}
+    name = {r.repo_id: r.repo_name for r in stored[0].repos.collect()}
+    links = [pair[:2] for pair in duck(sf001).sql(S.CO_INTERACTION_EDGES).fetchall()]
+    quality, sizes = _modularity(links, label), Counter(label.values())
+    assert set(label) == set(name) and quality >= 0.95 * _modularity(links, _one_node_at_a_time(name, links))
+
+    largest = sorted(sizes.items(), key=lambda c: (-c[1], c[0]))[:20]
+    same_rows(P.community_summary(spark, sf001).collect(), [(len(sizes), quality)])
+    same_rows(P.community_sizes(spark, sf001).collect(), largest, ordered=True)
+    same_rows(P.community_detection_job(spark, sf001).collect(), [(*c, len(sizes), quality) for c in largest])
+    members = sorted(((label[n], n, name[n]) for n in name), key=lambda r: (r[0], r[2] is not None, r[2] or "", r[1]))
+    same_rows(P.community_members(spark, sf001).collect(), members, ordered=True)
+
+    best = lambda rank: sorted(rank, key=lambda n: (-round(rank[n], 9), n))
+    rank = _ranks(name, links)
+    same_rows(P.community_central_repos(spark, sf001).collect(),
+              [(label[n], n, name[n], rank[n]) for n in best(rank)[:50]])
+    inner = _ranks(name, [(a, b) for a, b in links if label[a] == label[b]])
+    want = [(c, i + 1, n, name[n], inner[n]) for c in sizes
+            for i, n in enumerate([n for n in best(inner) if label[n] == c][:5])]
+    same_rows(P.community_pagerank_top(spark, sf001).collect(), want)
