@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ecolens.functions.columns import DEFAULT_AS_OF, STAR
+from ecolens.functions.columns import DEFAULT_AS_OF, STAR, ts
 from ecolens.operators import graph as G
 from ecolens.operators import graph_algorithms as A
+from ecolens.operators import stars as R
+from ecolens.operators import warehouse as W
 from ecolens.operators.metrics import exclude_bots
-from ecolens.session import cut_lineage, materialize, work_dir
+from ecolens.plans import ingest
+from ecolens.session import materialize, work_dir
 from ecolens.sources import sinks as S
 from ecolens.sources.tables import Warehouse
 
@@ -209,6 +212,53 @@ def related_repos(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return G.related_repos(stars, n)
 
 
+def star_campaigns(spark: SparkSession, root: str, min_repos: int = 2, window_days: float = 7) -> DataFrame:
+    """Groups of accounts that starred the same repos at nearly the same time, the mark of bought stars."""
+    w = Warehouse(spark, root)
+    return R.star_campaigns(R.first_stars(w.repo_events, w.bot_list), min_repos, window_days)
+
+
+def repo_recommendations(spark: SparkSession, root: str, before: str = "2024-07-01 00:00:00",
+                         n: int = 10) -> DataFrame:
+    """For every developer the repos they are likely to join next, learned from events earlier than ``before``."""
+    known = (Warehouse(spark, root).team_events
+             .where((F.col("created_at") < ts(before)) & F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
+             .select("actor_id", "repo_id").distinct())
+    return R.repo_recommendations(known, n)
+
+
+def refresh_graph(spark: SparkSession, events: DataFrame, actors: DataFrame, repos: DataFrame, out: str,
+                  threshold: int = 10) -> DataFrame:
+    """Bring the graph stored under ``out`` up to date; returns its co-developed repo pairs.
+
+    Actor vertices, repo vertices, edges and pairs are versioned tables: readers of an earlier
+    state keep it, and a refresh that stops midway can be run again.
+    """
+    g = G.build_graph(events, actors, repos)
+    W.rewrite_table(spark, g.actors, f"{out}/actor_vertices")
+    W.rewrite_table(spark, g.repos, f"{out}/repo_vertices")
+    edges = W.rewrite_table(spark, g.edges, f"{out}/edges")
+    return W.rewrite_table(spark, G.co_developed_edges(edges, threshold), f"{out}/co_developed")
+
+
+def archive_to_graph(spark: SparkSession, root: str, load_time: str = ingest.LOAD_TIME, threshold: int = 10,
+                     out: str | None = None) -> DataFrame:
+    """End to end: merge new archive hours into the warehouse, then refresh the graph.
+
+    Returns the co-developed repo pairs with their weights before and after the load. A stored
+    event whose actor or repo had no row counts as soon as the load brings that row.
+    """
+    w = Warehouse(spark, root)
+    out = out or work_dir(spark, "graph-refresh")
+    before = refresh_graph(spark, w.repo_events, w.actors, w.repos, out, threshold)
+    events = ingest.event_fact_merge(spark, root, f"{out}/events")
+    actors = ingest.actor_dimension_upsert(spark, root, load_time, f"{out}/actors")
+    repos = ingest.repo_dimension_upsert(spark, root, load_time, f"{out}/repos")
+    after = refresh_graph(spark, events, actors, repos, out, threshold)
+    return (after.join(before.withColumnRenamed("weight", "old_weight"), ["src", "dst"], "left")
+            .select("src", "dst", "old_weight", "weight"))
+
+
 def store_communities(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Detect the communities of repos that share team members, and write a label per repo to ``out``.
 

@@ -165,3 +165,28 @@ SELECT repo_id, CAST(row_number() OVER (PARTITION BY repo_id ORDER BY similarity
   related_repo_id, shared, similarity
 FROM scored QUALIFY position <= 10
 """
+
+STAR_CAMPAIGNS = """
+WITH RECURSIVE stars AS (
+  SELECT actor_id, repo_id, min(created_at) AS at FROM repo_events
+  WHERE event_type = 'WatchEvent' AND actor_id IS NOT NULL AND repo_id IS NOT NULL AND created_at IS NOT NULL
+    AND actor_id NOT IN (SELECT actor_id FROM bot_list WHERE actor_id IS NOT NULL)
+  GROUP BY actor_id, repo_id
+),
+met AS (
+  SELECT a.actor_id, b.actor_id AS partner, a.repo_id
+  FROM stars a JOIN stars b ON a.repo_id = b.repo_id AND a.actor_id <> b.actor_id
+    AND abs(epoch_us(a.at) - epoch_us(b.at)) <= 7 * 86400000000
+),
+links AS (SELECT actor_id, partner FROM met GROUP BY ALL HAVING count(*) >= 2),
+reach(actor_id, other) AS (
+  SELECT actor_id, actor_id FROM links
+  UNION
+  SELECT r.actor_id, l.partner FROM reach r JOIN links l ON l.actor_id = r.other
+),
+groups AS (SELECT actor_id, min(other) AS group_id, count(*) AS accounts FROM reach GROUP BY actor_id)
+SELECT g.actor_id, g.group_id, g.accounts, count(DISTINCT m.partner) AS partners, count(DISTINCT m.repo_id) AS repos
+FROM groups g JOIN links l ON l.actor_id = g.actor_id
+JOIN met m ON m.actor_id = l.actor_id AND m.partner = l.partner
+GROUP BY ALL
+"""

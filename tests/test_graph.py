@@ -11,9 +11,12 @@ from helpers import data_root, duck, same_rows
 
 from ecolens.operators import graph as G
 from ecolens.operators import graph_algorithms as A
+from ecolens.operators.warehouse import read_events
 from ecolens.plans import graph as P
 from ecolens.plans import graph_sql as S
+from ecolens.plans import ingest_sql as I
 from ecolens.session import materialize_by_key
+from ecolens.sources.versions import VersionedTable
 
 CASES = [
     ("actor_nodes", S.ACTOR_NODES, False),
@@ -308,3 +311,26 @@ def test_community_reports_agree_with_the_labels(spark, sf001, monkeypatch):
     want = [(c, i + 1, n, name[n], inner[n]) for c in sizes
             for i, n in enumerate([n for n in best(inner) if label[n] == c][:5])]
     same_rows(P.community_pagerank_top(spark, sf001).collect(), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_to_graph_counts_pairs_before_and_after_the_load(spark, folder, tmp_path):
+    root = f"{data_root()}/{folder}"
+    con = duck(root)
+    before = {(s, d): w for s, d, w in con.sql(S.CO_DEVELOPED_EDGES).fetchall()}
+    loaded = {"repo_events": I.EVENT_FACT_MERGE, "actors": I.ACTOR_DIMENSION_UPSERT, "repos": I.REPO_DIMENSION_UPSERT}
+    for name, sql in loaded.items():
+        con.execute(f"CREATE TABLE new_{name} AS {sql}")
+    for name in loaded:
+        con.execute(f"DROP VIEW {name}; CREATE VIEW {name} AS SELECT * FROM new_{name}")
+    want = [(s, d, before.get((s, d)), w) for s, d, w in con.sql(S.CO_DEVELOPED_EDGES).fetchall()]
+    got = P.archive_to_graph(spark, root, out=str(tmp_path))
+    assert got.columns == ["src", "dst", "old_weight", "weight"]
+    same_rows(got.collect(), want)
+    # Refreshing from the stored warehouse again leaves the stored graph as it is.
+    stored = {name: VersionedTable(spark, f"{tmp_path}/{name}", t.schema).read()
+              for name, t in (("actors", spark.read.parquet(f"{root}/actors.parquet")),
+                              ("repos", spark.read.parquet(f"{root}/repos.parquet")))}
+    again = P.refresh_graph(spark, read_events(spark, f"{tmp_path}/events"), stored["actors"], stored["repos"],
+                            str(tmp_path))
+    same_rows(again.collect(), [(s, d, w) for s, d, _, w in want])
