@@ -2,7 +2,7 @@
 
 Archive files are named ``YYYY/MM/DD/YYYY-MM-DD-H.json.gz`` with an unpadded
 hour. Lines are held as ``(file_path, line_no, line)`` rows; raw gzip text
-files can be brought to that shape with :func:`read_archive_text`.
+files can be brought to that shape with :func:`read_archive_folder`.
 """
 
 from __future__ import annotations
@@ -108,16 +108,35 @@ def open_archive_files(files: DataFrame) -> DataFrame:
             .mapInPandas(_open_files(), "file_path string, line_no bigint, line string, error string"))
 
 
-def read_archive_text(spark: SparkSession, root: str, pattern: str = "*/*/*/*.json.gz") -> DataFrame:
-    """Raw archive files (gzip or plain JSON lines) as ``(file_path, line_no, line)``.
+def _hours(period: str) -> tuple[str, str]:
+    """First and last hour of a year, month, day or hour such as ``2025``, ``2025-01``, ``2025-01-31`` or ``2025-01-31-7``."""
+    parts = [int(p) for p in period.split("-")]
+    first = _dt.datetime(*(parts + [1, 1, 0][len(parts) - 1:]))
+    if len(parts) == 1:
+        following = first.replace(year=first.year + 1)
+    elif len(parts) == 2:
+        following = (first + _dt.timedelta(days=31)).replace(day=1)
+    else:
+        following = first + (_dt.timedelta(days=1) if len(parts) == 3 else _dt.timedelta(hours=1))
+    return first.isoformat(), (following - _dt.timedelta(hours=1)).isoformat()
 
-    A gzip file cannot be split, so each file is read by one task; line
-    numbers are positions within the file, assigned per file.
+
+def read_archive_folder(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """``(file_path, line_no, line, error)`` of the gzip files in an archive folder.
+
+    ``start`` and ``end`` each name a year, month, day or hour; both are included. With ``start`` alone
+    that period is read, and without either the whole folder. Files outside are listed but
+    never opened. Paths are relative to ``root``. A broken file gives one row with its error, while
+    the others load, as in :func:`open_archive_files`. A gzip file cannot be split, so one task
+    reads it, and numbering its lines needs no shuffle.
     """
-    from pyspark.sql import Window
-    raw = (spark.read.text(f"{root.rstrip('/')}/{pattern}")
-           .select(F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}/\d{2}/\d{2}/[^/]+)$", 1)
-                   .alias("file_path"),
-                   F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line")))
-    w = Window.partitionBy("file_path").orderBy("pos")
-    return raw.select("file_path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    name = F.col("_metadata.file_path")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.json.gz").load(root))
+    if start or end:
+        hour = source_hour(name)
+        if start:
+            files = files.where(hour >= F.lit(_hours(start)[0]).cast("timestamp"))
+        files = files.where(hour <= F.lit(_hours(end or start)[1]).cast("timestamp"))
+    return open_archive_files(files.select(
+        F.regexp_extract(name, r"(\d{4}/\d{2}/\d{2}/[^/]+)$", 1).alias("file_path"), "content"))

@@ -12,7 +12,7 @@ from helpers import data_root, duck, same_rows
 from ecolens.operators import cleaning as K
 from ecolens.plans import ingest as P
 from ecolens.plans import ingest_sql as S
-from ecolens.sources.archive import open_archive_files
+from ecolens.sources.archive import open_archive_files, read_archive_folder
 from ecolens.sources.tables import Warehouse
 
 
@@ -97,7 +97,6 @@ def test_ranking_after_refresh(spark, odd):
 
 def test_read_raw_gzip_archive(spark, tmp_path):
     from ecolens.operators.cleaning import clean_events
-    from ecolens.sources.archive import read_archive_text
     day = tmp_path / "2025" / "01" / "01"
     day.mkdir(parents=True)
     # Made-up events for the test: one valid, one truncated, one blank line.
@@ -107,7 +106,7 @@ def test_read_raw_gzip_archive(spark, tmp_path):
         f.write(good + "\n" + good[:30] + "\n\n")
     with open(day / "2025-01-01-2.json.gz", "wb") as f:
         f.write(gzip.compress((good.replace('"7"', '"8"') + "\n").encode()))
-    lines = read_archive_text(spark, str(tmp_path))
+    lines = read_archive_folder(spark, str(tmp_path)).drop("error")
     got = sorted((r.file_path, r.line_no) for r in lines.collect())
     assert got == [("2025/01/01/2025-01-01-10.json.gz", 1), ("2025/01/01/2025-01-01-10.json.gz", 2),
                    ("2025/01/01/2025-01-01-10.json.gz", 3), ("2025/01/01/2025-01-01-2.json.gz", 1)]
@@ -196,3 +195,27 @@ def test_bulk_load_matches_columns_by_name(spark, tmp_path):
     (tmp_path / "b.csv").write_text("repo_id,event_type,actor_id\n2,PushEvent,1\n")
     loaded = P.load_event_csv(spark, str(tmp_path), str(tmp_path / "table"))
     assert {(r.actor_id, r.repo_id, r.event_type) for r in loaded.collect()} == {(1, 2, None), (1, 2, "PushEvent")}
+
+
+def test_an_archive_folder_is_read_by_year_month_day_hour_or_range(spark, tmp_path):
+    hours = ["2023-12-31-23", "2024-01-31-7", "2024-02-01-0", "2024-02-01-13", "2024-02-29-5", "2025-01-01-0"]
+    for hour in hours:
+        day = tmp_path / hour[:10].replace("-", "/")
+        day.mkdir(parents=True, exist_ok=True)
+        (day / f"{hour}.json.gz").write_bytes(b"broken" if hour == "2024-02-01-13" else gzip.compress(b"a\nb\n"))
+
+    def read(*period):
+        rows = read_archive_folder(spark, str(tmp_path), *period).collect()
+        assert {r.file_path[11:-8] for r in rows if r.error} <= {"2024-02-01-13"}
+        assert {(r.line_no, r.line) for r in rows if not r.error} <= {(1, "a"), (2, "b")}
+        return sorted({r.file_path[11:-8] for r in rows})
+
+    assert read() == sorted(hours)
+    assert read("2024") == sorted(hours[1:5])
+    assert read("2024-02") == sorted(hours[2:5])
+    assert read("2024-02-01") == sorted(hours[2:4])
+    assert read("2024-02-01-13") == ["2024-02-01-13"]
+    assert read("2024-01-31-8", "2024-02-29") == sorted(hours[2:5])
+    assert read("2023-12", "2024-01") == sorted(hours[:2])
+    assert read(None, "2024-01") == sorted(hours[:2])
+    assert read("2022") == []
