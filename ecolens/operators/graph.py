@@ -240,50 +240,16 @@ def co_interaction_edges(edges: DataFrame, block_size: int = 4096) -> DataFrame:
 
 
 def co_developed_edges(edges: DataFrame, threshold: int = 10,
-                       block_size: int = 1000) -> DataFrame:
+                       block_size: int = 4096) -> DataFrame:
     """Repo pairs with more than ``threshold`` distinct shared actors; weight = that count.
 
-    The busiest accounts would generate most pairs, though few of these reach the
-    threshold. So actors are ordered by the number of their repos, and each repo sets its
-    ``threshold`` busiest ones aside: a pair with more shared actors than that has one
-    among the others of both repos. Only pairs found this way are counted in full. Repos
-    with no more actors than the threshold drop out first.
+    Repos with no more actors than the threshold drop out first.
     """
-    present = (edges.where(F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
-               .select("actor_id", "repo_id").distinct())
+    present = materialize(edges.where(F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
+                          .select("actor_id", "repo_id").distinct(), "repo-actors")
     large = present.groupBy("repo_id").agg(F.count("*").alias("n")).where(F.col("n") > threshold)
-    present = present.join(large.select("repo_id"), "repo_id", "left_semi")
-    degree = present.groupBy("actor_id").agg(F.count("*").alias("degree"))
-    present = materialize(present.join(degree, "actor_id")
-                          .select("repo_id", "actor_id", F.struct("degree", "actor_id").alias("actor")),
-                          "repo-actors")
-
-    busiest_first = Window.partitionBy("repo_id").orderBy(F.desc("actor"))
-    aside = (present.withColumn("position", F.row_number().over(busiest_first))
-             .where(F.col("position") <= threshold)
-             .groupBy("repo_id").agg(F.min("actor").alias("cut"), F.collect_list("actor").alias("busiest")))
-    others = (present.join(aside.select("repo_id", "cut"), "repo_id", "left")
-              .where(F.col("cut").isNull() | (F.col("actor") < F.col("cut")))
-              .select("actor_id", "repo_id", F.lit(1).alias("one")))
-    found = (repo_pairs(others, "one", block_size)
-             .groupBy("src", "dst").agg(F.count("*").alias("shared")))
-
-    # Of the actors set aside, those of the repo with the lower cut can also be among the
-    # others of the second repo; the reverse is impossible. Only these are looked up.
-    side = lambda end: aside.select(F.col("repo_id").alias(end),
-                                    F.struct("cut", "busiest", "repo_id").alias(f"{end}_aside"))
-    low, high = (pick("src_aside", "dst_aside") for pick in (F.least, F.greatest))
-    open_pairs = (found.join(side("src"), "src", "left").join(side("dst"), "dst", "left")
-                  .select("src", "dst", "shared", low.alias("low"), high.alias("high"))
-                  .select("src", "dst", F.col("high.repo_id").alias("repo_id"),
-                          (F.col("shared") + F.coalesce(F.array_size(F.array_intersect("low.busiest", "high.busiest")),
-                                                        F.lit(0))).alias("shared"),
-                          F.filter("low.busiest", lambda a: a < F.col("high.cut")).alias("unsure"))
-                  .where(F.col("shared") + F.coalesce(F.array_size("unsure"), F.lit(0)) > threshold))
-    return (open_pairs.select("src", "dst", "shared", "repo_id", F.explode_outer("unsure.actor_id").alias("actor_id"))
-            .join(present.select("repo_id", "actor_id", F.lit(1).alias("hit")), ["repo_id", "actor_id"], "left")
-            .groupBy("src", "dst").agg((F.max("shared") + F.count("hit")).alias("weight"))
-            .where(F.col("weight") > threshold))
+    return actor_pairs(present.join(large.select("repo_id"), "repo_id", "left_semi"), above=threshold,
+                       block_size=block_size)
 
 
 def related_repos(stars: DataFrame, n: int = 10, block_size: int = 1000) -> DataFrame:

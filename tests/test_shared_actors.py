@@ -43,6 +43,6 @@ def test_sums_equal_a_plain_loop(actor_repo, block_size):
 
 
 def test_finished_pairs_are_not_moved(actor_repo):
-    for pairs in (G.co_interaction_edges(actor_repo),):
+    for pairs in (G.co_interaction_edges(actor_repo), G.co_developed_edges(actor_repo, 1)):
         assert pairs.count() > 0
         assert "hashpartitioning(src" not in pairs._jdf.queryExecution().executedPlan().toString()
