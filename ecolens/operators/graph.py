@@ -252,15 +252,14 @@ def co_developed_edges(edges: DataFrame, threshold: int = 10,
                        block_size=block_size)
 
 
-def related_repos(stars: DataFrame, n: int = 10, block_size: int = 1000) -> DataFrame:
+def related_repos(stars: DataFrame, n: int = 10, block_size: int = 4096) -> DataFrame:
     """For every repo the ``n`` others whose stargazers overlap most with its own.
 
     ``stars`` has distinct ``(actor_id, repo_id)`` rows. Similarity is the number of
     stargazers of both repos over those of at least one; ties go to the smaller id.
     """
     sizes = stars.groupBy("repo_id").agg(F.count("*").alias("size"))
-    shared = (repo_pairs(stars.withColumn("one", F.lit(1)), "one", block_size)
-              .groupBy("src", "dst").agg(F.count("*").alias("shared")))
+    shared = actor_pairs(stars, block_size=block_size).withColumnRenamed("weight", "shared")
     pairs = (shared.join(sizes.select(F.col("repo_id").alias("src"), F.col("size").alias("src_size")), "src")
              .join(sizes.select(F.col("repo_id").alias("dst"), F.col("size").alias("dst_size")), "dst")
              .withColumn("similarity", F.col("shared") / (F.col("src_size") + F.col("dst_size") - F.col("shared"))))

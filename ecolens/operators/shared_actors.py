@@ -21,6 +21,7 @@ from ecolens.session import materialize, ship_package
 STRIP_ROWS = 512
 CHUNK_PAIRS = 2_000_000
 MOST_TASKS = 4_000
+SPARSE = 16
 
 
 def actor_pairs(actor_repo: DataFrame, above: int = 0, times: str | None = None, apart: str | None = None,
@@ -75,6 +76,15 @@ class _Side:
         return out
 
 
+def _meetings(a: _Side, b: _Side, actors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of ``a`` and ``b`` for each pair of repos of each of ``actors``."""
+    owner, entry = a.entries(actors)
+    partners = b.sizes[actors][owner]
+    left = np.repeat(entry, partners)
+    right = np.arange(len(left)) + np.repeat(b.starts[actors][owner] - (np.cumsum(partners) - partners), partners)
+    return left, right
+
+
 def _sums(a: _Side, b: _Side, a_factor: np.ndarray, b_factor: np.ndarray) -> np.ndarray:
     """The weight of every repo of ``a`` with every repo of ``b``."""
     sums = np.zeros((len(a.ids), len(b.ids)))
@@ -89,32 +99,43 @@ def _sums(a: _Side, b: _Side, a_factor: np.ndarray, b_factor: np.ndarray) -> np.
     rest = np.flatnonzero(~long)
     chunk = np.cumsum(pairs[rest]) // CHUNK_PAIRS
     for actors in np.split(rest, np.flatnonzero(np.diff(chunk)) + 1):
-        owner, entry = a.entries(actors)
-        partners = b.sizes[actors][owner]
-        left = np.repeat(entry, partners)
-        right = np.arange(len(left)) + np.repeat(b.starts[actors][owner] - (np.cumsum(partners) - partners), partners)
+        left, right = _meetings(a, b, actors)
         np.add.at(sums.reshape(-1), a.at[left] * len(b.ids) + b.at[right],
                   (a_factor[left] * b_factor[right]).astype(float))
     return sums
 
 
+def _strips(a: _Side, b: _Side, a_factor: np.ndarray, b_factor: np.ndarray,
+            above: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(i, j, weight)`` for the repos of ``a`` and ``b`` with a weight greater than ``above``."""
+    if (a.sizes * b.sizes).sum() < len(a.ids) * len(b.ids) // SPARSE:
+        # Few of the repos meet, so a matrix would be nearly empty.
+        left, right = _meetings(a, b, np.arange(len(a.sizes)))
+        cells, at = np.unique(a.at[left] * len(b.ids) + b.at[right], return_inverse=True)
+        weight = np.bincount(at, a_factor[left] * b_factor[right], len(cells))
+        keep = weight > above
+        yield *np.divmod(cells[keep], len(b.ids)), weight[keep]
+        return
+    sums = _sums(a, b, a_factor, b_factor)
+    for row in range(0, len(sums), STRIP_ROWS):
+        part = sums[row:row + STRIP_ROWS]
+        i, j = np.nonzero(part > above)
+        yield row + i, j, part[i, j]
+
+
 def _block_pairs(rows: pa.Table, above: int, times: bool, apart: bool) -> Iterator[pa.RecordBatch]:
     a, b = _Side(rows, "a"), _Side(rows, "b")
     same = rows["a_block"][0] == rows["b_block"][0]
     factors = [s.value if times else np.ones(len(s.at), np.int64) for s in (a, b)]
-    sums = _sums(a, b, *factors)
     if apart:
         a_bits, b_bits = (np.zeros(len(s.ids), np.int64) for s in (a, b))
         a_bits[a.at], b_bits[b.at] = a.value, b.value
-    for row in range(0, len(sums), STRIP_ROWS):
-        part = sums[row:row + STRIP_ROWS]
-        keep = part > above
-        if same:
-            keep &= a.ids[row:row + STRIP_ROWS, None] < b.ids
+    for i, j, weight in _strips(a, b, *factors, above):
+        left, right = a.ids[i], b.ids[j]
+        keep = left < right if same else np.ones(len(left), bool)
         if apart:
-            keep &= (a_bits[row:row + STRIP_ROWS, None] & b_bits) == 0
-        i, j = np.nonzero(keep)
-        left, right = a.ids[row + i], b.ids[j]
+            keep &= (a_bits[i] & b_bits[j]) == 0
+        left, right = left[keep], right[keep]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right)),
-             pa.array(part[i, j].astype(np.int64))], ["src", "dst", "weight"])
+             pa.array(weight[keep].astype(np.int64))], ["src", "dst", "weight"])

@@ -46,3 +46,27 @@ def test_finished_pairs_are_not_moved(actor_repo):
     for pairs in (G.co_interaction_edges(actor_repo), G.co_developed_edges(actor_repo, 1)):
         assert pairs.count() > 0
         assert "hashpartitioning(src" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repos_that_rarely_meet(spark):
+    # Each actor works in two or three of 300 repos, so hardly any two repos meet.
+    members = {a: {a * 2 % 300, (a * 2 + 1) % 300, a * a % 300} for a in range(170)}
+    bits = {r: r % 4 for r in range(300)}
+    rows = [(a, r, 1 + r % 3, bits[r]) for a, repos in members.items() for r in repos]
+    actor_repo = spark.createDataFrame(rows, "actor_id long, repo_id long, n long, bits int")
+    shared, product = Counter(), Counter()
+    for repos in members.values():
+        for src, dst in combinations(sorted(repos), 2):
+            shared[src, dst] += 1
+            product[src, dst] += (1 + src % 3) * (1 + dst % 3)
+    found = lambda **kw: sorted(tuple(r) for r in actor_pairs(actor_repo, **kw).collect())
+    assert found() == sorted((*pair, w) for pair, w in shared.items())
+    assert found(above=1) == sorted((*pair, w) for pair, w in shared.items() if w > 1) != []
+    assert found(times="n") == sorted((*pair, w) for pair, w in product.items())
+    assert found(apart="bits") == sorted((*pair, w) for pair, w in shared.items() if not bits[pair[0]] & bits[pair[1]])
+
+
+def test_related_repos_are_found_without_a_row_for_each_common_stargazer(actor_repo):
+    stars = actor_repo.where("actor_id IS NOT NULL AND repo_id IS NOT NULL").select("actor_id", "repo_id")
+    plan = G.related_repos(stars)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(src#" not in plan.split("FlatMapGroupsInArrow")[1]
