@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from ecolens.operators import graph as G
+from ecolens.operators import graph_algorithms as A
 from ecolens.operators.shared_actors import actor_pairs
 
 # Actor 0 works in all 60 repos, the others in fewer and fewer.
@@ -70,3 +71,12 @@ def test_related_repos_are_found_without_a_row_for_each_common_stargazer(actor_r
     stars = actor_repo.where("actor_id IS NOT NULL AND repo_id IS NOT NULL").select("actor_id", "repo_id")
     plan = G.related_repos(stars)._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(src#" not in plan.split("FlatMapGroupsInArrow")[1]
+
+
+def test_components_start_from_one_link_for_each_vertex(spark):
+    # Two groups in which all are linked: 0, 2, .. 78 and 1, 3, .. 79.
+    pairs = [(a, b) for a, b in combinations(range(80), 2) if (a - b) % 2 == 0]
+    table = spark.createDataFrame(pairs, "u long, v long").coalesce(1)
+    assert {tuple(r) for r in table.mapInArrow(A._local_components, "u long, v long").collect()} == {
+        (r, r % 2) for r in range(80)}
+    assert {tuple(r) for r in A.connected_components(table.toDF("src", "dst")).collect()} == {(r, r % 2) for r in range(80)}
