@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecolens.llm.text import jaccard, likely_members, small_batches, with_block_pairs, word_hashes
+from ecolens.llm.text import jaccard, likely_members, small_batches, with_block_pairs
 from ecolens.session import materialize
 
 GROUPS = 1 << 16        # groups of words that are counted together
@@ -40,6 +40,19 @@ def mixed(hashes: np.ndarray, seed: int) -> np.ndarray:
     return out * np.uint64(0x94D049BB133111EB)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash per word, the same in every process: the mixed sum of hashes of its bytes and their places."""
+    words = words.cast(pa.binary())
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    starts = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    sizes = np.diff(starts)
+    text = np.frombuffer(words.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]]
+    place = np.arange(len(text)) - np.repeat(starts[:-1] - starts[0], sizes)
+    sums = np.append(np.uint64(0), np.cumsum(mixed((place << 8 | text).astype(np.uint64), 3)))
+    return mixed(sums[starts[1:] - starts[0]] - sums[starts[:-1] - starts[0]], 5)
+
+
 class LineWords:
     """The words of all lines of some texts.
 
@@ -51,12 +64,12 @@ class LineWords:
         lines = pc.split_pattern(texts, "\n")
         words = pc.ascii_split_whitespace(lines.values)
         coded = words.values.dictionary_encode()
-        names = coded.dictionary.cast(pa.binary()).to_pylist()
-        self.hashes, self.breaks = word_hashes(names), lines.offsets.to_numpy()
+        self.hashes, self.breaks = word_hashes(coded.dictionary), lines.offsets.to_numpy()
         self.word = coded.indices.to_numpy()
         self.line = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
-        if b"" in names:        # stands before and after the white space at the ends of a line
-            real = self.word != names.index(b"")
+        empty = pc.index(coded.dictionary, pa.scalar("", coded.dictionary.type)).as_py()
+        if empty >= 0:          # stands before and after the white space at the ends of a line
+            real = self.word != empty
             self.word, self.line = self.word[real], self.line[real]
 
 
@@ -66,7 +79,7 @@ def group_counts(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(GROUPS, np.int64)
         for batch in batches:
             words = pc.ascii_split_whitespace(batch.column("text")).values.dictionary_encode()
-            hashes = word_hashes(words.dictionary.cast(pa.binary()).to_pylist())
+            hashes = word_hashes(words.dictionary)
             times = np.bincount(words.indices.to_numpy(), minlength=len(hashes))
             counts += np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), times, GROUPS).astype(np.int64)
         held = np.flatnonzero(counts)
@@ -152,7 +165,7 @@ def _verify(threshold: float):
         # Where a document's id repeats, only one of its texts has the line that is meant.
         several = pdf.duplicated([*keys, "id"], keep=False).to_numpy()
         if several.any():
-            named = [mixed(np.unique(word_hashes(t.split())), 1).sum().view(np.int64) for t in pdf["text"][several]]
+            named = [mixed(np.unique(word_hashes(pa.array(t.split(), pa.binary()))), 1).sum().view(np.int64) for t in pdf["text"][several]]
             several[several] = named != pdf["set_a"][several].to_numpy()
             pdf = pdf[~several].drop_duplicates([*keys, "id"])
         pdf = pdf.sort_values([*keys, "doc", "line"], ignore_index=True)
@@ -171,7 +184,7 @@ def _verify(threshold: float):
             if across[a]:
                 block = np.array(blocks[a:b])
                 fits &= block[:, None] != block
-            sets = [np.unique(word_hashes(list(w))) for w in words[a:b]]
+            sets = [np.unique(word_hashes(pa.array(list(w), pa.binary()))) for w in words[a:b]]
             near[a:b] = (fits & (jaccard(sets) >= threshold)).any(axis=1)
         return pdf.loc[near, ["id"]].drop_duplicates()
     return run

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import brute
 import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import data_root
 from pyspark.sql import functions as F
@@ -234,6 +235,16 @@ def test_the_mix_takes_documents_without_an_id(spark, docs):
     assert {r.doc_id: r["count"] for r in mixing.mixed_documents(docs).groupBy("doc_id").count().collect()} == epochs
 
 
+def test_line_words_hash_alike_wherever_they_stand():
+    words = ["", "a", "b", "ab", "ba", "aab", "aba", "naïve", "a" * 300, *(f"w{i}" for i in range(5000))]
+    column = pa.array(words)
+    found = line_dedup.word_hashes(column)
+    assert len(set(found.tolist())) == len(words)
+    assert (line_dedup.word_hashes(column[3:9]) == found[3:9]).all()
+    assert (line_dedup.word_hashes(column[::-1]) == found[::-1]).all()
+    assert len(line_dedup.word_hashes(column[:0])) == 0
+
+
 def test_repeated_lines(docs, texts, nothing):
     found = by_id(line_dedup.repeated_lines(docs, block=8), "n_lines", "n_removed", "removed_lines")
     want = brute.removed_lines(texts)
