@@ -16,6 +16,7 @@ round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -177,34 +178,55 @@ def shortest_paths(edges: DataFrame, source, max_rounds: int = 1000,
     raise NotConverged(f"shortest paths did not converge in {max_rounds} rounds")
 
 
-def cheapest_routes(edges: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def cheapest_routes(edges: DataFrame, sources: DataFrame, max_rounds: int = 1000,
+                    targets: DataFrame | None = None) -> DataFrame:
     """``(source, target, total_cost, route)`` from every ``repo_id`` of ``sources``.
 
     Edges ``(src, dst, cost)`` are followed both ways, and their costs must be
-    positive. ``route`` lists the ids passed, both ends included. Like
-    :func:`shortest_paths`, each round extends the improved routes by one edge;
-    raises :class:`NotConverged` at ``max_rounds``.
+    positive. ``route`` lists the ids passed, both ends included; with ``targets``,
+    only routes to its ``repo_id`` are returned. Like :func:`shortest_paths`, each
+    round extends the improved routes by one edge; raises :class:`NotConverged` at
+    ``max_rounds``. Rounds keep only the repo before each target. The routes are
+    read back from that at the end, one repo a step. Each round reads ``edges``
+    anew, so they should be a stored table.
     """
-    links = materialize(both_ways(edges.select("src", "dst", F.col("cost").cast("double"))), "links")
-    best = cut_lineage(sources.select(F.col("repo_id").alias("source"), F.col("repo_id").alias("target")).distinct()
-                       .select("source", "target", F.lit(0.0).alias("total_cost"), F.array("source").alias("route")))
+    links = both_ways(edges.select("src", "dst", F.col("cost").cast("double")))
+    best = materialize(sources.select(F.col("repo_id").alias("source"), F.col("repo_id").alias("target")).distinct()
+                       .select("source", "target", F.lit(0.0).alias("total_cost"),
+                               F.lit(None).cast("bigint").alias("previous")), "routes")
     frontier = best
     for _ in range(max_rounds):
-        offers = (frontier.join(links, F.col("target") == F.col("src"))
-                  .groupBy("source", "dst")
+        offers = (frontier.select("source", F.col("target").alias("src"), "total_cost").join(links, "src")
+                  .groupBy("source", F.col("dst").alias("target"))
                   .agg(F.min(F.struct((F.col("total_cost") + F.col("cost")).alias("total_cost"),
-                                      F.concat("route", F.array("dst")).alias("route"))).alias("offer"))
-                  .select("source", F.col("dst").alias("target"), "offer"))
+                                      F.col("src").alias("previous"))).alias("offer")))
         known = best.select("source", "target", F.col("total_cost").alias("known_cost"))
-        frontier = cut_lineage(offers.join(known, ["source", "target"], "left")
+        frontier = materialize(offers.join(known, ["source", "target"], "left")
                                .where(F.col("known_cost").isNull() | (F.col("offer.total_cost") < F.col("known_cost")))
-                               .select("source", "target", "offer.total_cost", "offer.route"))
+                               .select("source", "target", "offer.total_cost", "offer.previous"), "routes")
         if frontier.isEmpty():
-            return best
-        best = cut_lineage(best.join(frontier, ["source", "target"], "left_anti").unionByName(frontier))
+            return _traced(best, targets)
+        best = materialize(best.join(frontier, ["source", "target"], "left_anti").unionByName(frontier), "routes")
     raise NotConverged(f"routes did not converge in {max_rounds} rounds")
 
 
+def _traced(best: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """The routes to ``targets``, or to all, followed back from each target to its source."""
+    wanted = best if targets is None else best.join(targets.select(F.col("repo_id").alias("target")), "target", "left_semi")
+    step = best.select("source", F.col("target").alias("at"), F.col("previous").alias("before"))
+    open_routes = materialize(wanted.select("source", "target", "total_cost", F.col("previous").alias("at"),
+                                            F.array("target").alias("route")), "routes")
+    done = []
+    while True:
+        done.append(open_routes.where("at IS NULL").drop("at"))
+        rest = open_routes.where("at IS NOT NULL")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        open_routes = materialize(rest.join(step, ["source", "at"])
+                                  .select("source", "target", "total_cost", F.col("before").alias("at"),
+                                          F.concat(F.array("at"), "route").alias("route")), "routes")
+
+
 def modularity(adjacency: DataFrame, labels: DataFrame) -> DataFrame:
     """One row ``modularity`` of a labelling over a symmetric ``(i, j, w)`` adjacency.
 

@@ -197,8 +197,7 @@ def repo_route(spark: SparkSession, root: str, source_name: str | None = None,
         source_name = source_name if source_name is not None or not first else first["repo_name"]
         target_name = target_name if target_name is not None or not last else last["repo_name"]
     named = lambda name: g.repos.where(F.col("repo_name") == F.lit(name)).select("repo_id")
-    return (A.cheapest_routes(edges, named(source_name), max_rounds)
-            .join(named(target_name), F.col("target") == F.col("repo_id"), "left_semi")
+    return (A.cheapest_routes(edges, named(source_name), max_rounds, named(target_name))
             .select(F.col("source").alias("source_repo_id"), F.col("target").alias("target_repo_id"),
                     "total_cost", "route"))
 

@@ -222,6 +222,15 @@ def test_cheapest_routes_go_both_ways_and_list_the_repos_passed(spark):
         A.cheapest_routes(edges, sources, max_rounds=2)
 
 
+def test_routes_to_chosen_targets_follow_later_improvements(spark):
+    # The direct edge to 5 is found first; the route of five edges is cheaper.
+    edges = spark.createDataFrame([(0, 5, 9.0), (5, 6, 1.0)] + [(i, i + 1, 1.0) for i in range(5)],
+                                  "src long, dst long, cost double")
+    one = lambda repo_id: spark.createDataFrame([(repo_id,)], "repo_id long")
+    found = A.cheapest_routes(edges, one(0), targets=one(6)).collect()
+    assert [tuple(r) for r in found] == [(0, 6, 6.0, [0, 1, 2, 3, 4, 5, 6])]
+
+
 def test_default_route_has_the_cost_of_its_edges(spark, sf001):
     route = P.repo_route(spark, sf001).first()
     weights = {frozenset(e[:2]): e[2] for e in duck(sf001).sql(S.CO_DEVELOPED_EDGES).fetchall()}
